@@ -214,3 +214,23 @@ def public_tracking(trips: DataFrame, origins: DataFrame, stops: DataFrame, code
         x["status"].alias("status"), x["arrival_at"].alias("arrival_at")))
     return j.select("code", "tracking_code", "status", "scheduled_at", "started_at", "completed_at", "created_at",
                     "origin_name", "origin_address", stop_view.alias("stops"))
+
+
+def trip_documents(trips: DataFrame, origins: DataFrame, stops: DataFrame) -> DataFrame:
+    """One nested row per trip: the origin struct (or null) and its stops in
+    (sequence, id) order with limits and location flattened; empty when none."""
+    from reefline.operators.rules import flatten_delivery_orders
+
+    flat = flatten_delivery_orders(stops)
+    stop_cols = [c for c in flat.columns if c != "trip_id"]
+    nested = (flat.select("trip_id", F.struct("sequence_order", "id", *[c for c in stop_cols
+                                                                       if c not in ("sequence_order", "id")]).alias("s"))
+              .groupBy("trip_id").agg(F.array_sort(F.collect_list("s")).alias("_stops")))
+    loc = decode_location(F.col("location"))
+    o = origins.select(F.col("id").alias("_oid"), F.struct(
+        "id", "name", loc["address"].alias("address"), loc["latitude"].alias("latitude"),
+        loc["longitude"].alias("longitude")).alias("origin"))
+    j = (trips.join(nested, trips.id == nested.trip_id, "left")
+         .join(o, F.col("origin_point_id") == F.col("_oid"), "left"))
+    return j.select(*trips.columns, "origin",
+                    F.coalesce("_stops", F.array_sort(F.array())).alias("stops"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefline.functions.ids import next_ids, table_max
@@ -24,24 +24,36 @@ REASON_ORDER = ("bad_json", "missing_imei", "missing_credential", "unknown_devic
                 "no_session", "bad_time")
 
 
-def authenticate_messages(decoded: DataFrame, devices: DataFrame) -> DataFrame:
-    """Check presented IMEI and secret against the registry.
+def with_credentials(decoded: DataFrame, devices: DataFrame) -> DataFrame:
+    """Attach the registry match and a credential verdict to every decoded row.
 
-    Reasons, first that applies: ``missing_credential``, ``unknown_device``
-    (no such IMEI, or no stored secret), ``bad_secret`` (case-sensitive
-    mismatch). No output column carries a secret.
+    ``auth_reason``, first that applies: ``missing_credential``,
+    ``unknown_device`` (no such IMEI, or no stored secret), ``bad_secret``
+    (case-sensitive mismatch). Rows the decoder rejected for ``bad_json`` or
+    ``missing_imei`` get no verdict. The secret column is dropped.
     """
-    eligible = decoded.where(F.col("imei").isNotNull()
-                             & (F.col("reason").isNull() | ~F.col("reason").isin("bad_json", "missing_imei")))
     reg = devices.select(F.col("id").alias("device_id"), F.col("imei").alias("_imei"),
                          F.col("device_secret").alias("_stored"))
-    j = eligible.join(reg, eligible.imei == reg._imei, "left")
-    reason = (F.when(non_empty(F.col("secret")).isNull(), F.lit("missing_credential"))
+    j = decoded.join(reg, decoded.imei == reg._imei, "left")
+    checked = F.col("imei").isNotNull() & (F.col("reason").isNull() | ~F.col("reason").isin("bad_json", "missing_imei"))
+    reason = (F.when(~checked, F.lit(None))
+              .when(non_empty(F.col("secret")).isNull(), F.lit("missing_credential"))
               .when(F.col("_imei").isNull() | non_empty(F.col("_stored")).isNull(), F.lit("unknown_device"))
               .when(F.col("secret") != F.col("_stored"), F.lit("bad_secret")))
-    return j.select(*[c for c in decoded.columns if c not in ("secret", "reason")], "device_id",
-                    reason.isNull().alias("accepted"), reason.alias("reason"),
-                    F.col("reason").alias("decode_reason"))
+    return j.select(*[c for c in decoded.columns if c != "secret"], F.when(checked, F.col("device_id")).alias("device_id"),
+                    checked.alias("checked"), reason.alias("auth_reason"))
+
+
+def authenticate_messages(decoded: DataFrame, devices: DataFrame) -> DataFrame:
+    """Credential check of decoded envelopes that carry an IMEI and valid JSON.
+
+    Returns the decoded columns (without the secret) plus ``device_id``,
+    ``accepted`` and ``reason``; ``decode_reason`` keeps the decoder's reason.
+    """
+    rows = with_credentials(decoded, devices).where("checked")
+    return rows.select(*[c for c in decoded.columns if c not in ("secret", "reason")], "device_id",
+                       F.col("auth_reason").isNull().alias("accepted"), F.col("auth_reason").alias("reason"),
+                       F.col("reason").alias("decode_reason"))
 
 
 def touch_devices(devices: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -69,43 +81,55 @@ def active_session_per_device(sessions: DataFrame) -> DataFrame:
             .select("device_id", "s.session_id", "s.trip_id", "active_count"))
 
 
-def resolve_sessions(telemetry: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Attach accepted telemetry messages to a session, opening one where needed.
+def attach_sessions(messages: DataFrame, sessions: DataFrame, eligible: Column,
+                    id_base: DataFrame | None = None) -> DataFrame:
+    """Add session columns to every message; only ``eligible`` rows take part.
 
-    ``telemetry`` holds ``seq``, ``imei`` and ``trip_id``. With an ACTIVE
-    session for the IMEI the newest is used (``existing``); otherwise the
-    device's first message naming a trip opens one (``opened``), later messages
-    join it and earlier ones are rejected with ``no_session``. New session ids
-    are ``max(id) + seq + 1``: above every existing id, in seq order.
+    With an ACTIVE session whose ``device_id`` equals the IMEI, the newest is
+    used (``existing``) and the message's trip is ignored. Otherwise the
+    device's first eligible message naming a trip opens a session
+    (``opened``), later ones join it (``joined``) and earlier ones are
+    ``rejected`` with ``no_session``. New session ids are
+    ``max(id) + seq + 1``: above every existing id and in seq order, and the
+    same when a task is retried. Per-IMEI tables are small next to the
+    messages, so the message rows are never shuffled for this step.
     """
     active = active_session_per_device(sessions).select(
         F.col("device_id").alias("_dev"), F.col("session_id").alias("_sid"), F.col("trip_id").alias("_strip"))
-    j = telemetry.join(active, telemetry.imei == active._dev, "left")
-    openers = (j.where(F.col("_sid").isNull() & F.col("trip_id").isNotNull())
+    j = messages.withColumn("_eligible", eligible).join(active, F.col("imei") == F.col("_dev"), "left")
+    openers = (j.where(F.col("_eligible") & F.col("_sid").isNull() & F.col("trip_id").isNotNull())
                .groupBy("imei")
                .agg(F.min_by(F.struct(F.col("seq").alias("opened_by"), F.col("trip_id").alias("_otrip")),
                              F.col("seq")).alias("o"))
                .select(F.col("imei").alias("_oimei"), "o.*"))
-    k = j.join(openers, j.imei == openers._oimei, "left")
-    base = table_max(sessions)
+    k = j.join(openers, F.col("imei") == F.col("_oimei"), "left")
+    base = table_max(sessions if id_base is None else id_base)
     new_id = next_ids(base, F.col("opened_by"))
-    outcome = (F.when(F.col("_sid").isNotNull(), F.lit("existing"))
+    outcome = (F.when(~F.col("_eligible"), F.lit(None))
+               .when(F.col("_sid").isNotNull(), F.lit("existing"))
                .when(F.col("opened_by").isNull() | (F.col("seq") < F.col("opened_by")), F.lit("rejected"))
                .when(F.col("seq") == F.col("opened_by"), F.lit("opened"))
                .otherwise(F.lit("joined")))
     fresh = outcome.isin("opened", "joined")
     return k.select(
-        "seq", "imei", outcome.alias("outcome"),
-        F.when(F.col("_sid").isNotNull(), F.col("_sid")).when(fresh, new_id).alias("monitoring_session_id"),
+        *messages.columns, outcome.alias("session_outcome"),
+        F.when(outcome == "existing", F.col("_sid")).when(fresh, new_id).alias("monitoring_session_id"),
         F.when(fresh, F.col("opened_by")).alias("opened_by"),
-        F.when(F.col("_sid").isNotNull(), F.col("_strip")).when(fresh, F.col("_otrip")).alias("session_trip_id"),
-        F.when(outcome == "rejected", F.lit("no_session")).alias("reason"),
+        F.when(outcome == "existing", F.col("_strip")).when(fresh, F.col("_otrip")).alias("session_trip_id"),
+        F.when(outcome == "rejected", F.lit("no_session")).alias("session_reason"),
     )
 
 
-def opened_session_rows(resolved: DataFrame, received: DataFrame) -> DataFrame:
+def resolve_sessions(telemetry: DataFrame, sessions: DataFrame, id_base: DataFrame | None = None) -> DataFrame:
+    """Session choice for accepted telemetry messages (``seq``, ``imei``, ``trip_id``)."""
+    out = attach_sessions(telemetry, sessions, F.lit(True), id_base)
+    return out.select("seq", "imei", F.col("session_outcome").alias("outcome"), "monitoring_session_id",
+                      "opened_by", "session_trip_id", F.col("session_reason").alias("reason"))
+
+
+def opened_session_rows(attached: DataFrame) -> DataFrame:
     """monitoring_sessions rows for sessions opened by a batch (ACTIVE, started on arrival)."""
-    opened = resolved.where(F.col("outcome") == "opened").join(received.select("seq", "received_at"), "seq")
+    opened = attached.where(F.col("session_outcome") == "opened")
     return opened.select(F.col("monitoring_session_id").alias("id"), F.col("imei").alias("device_id"),
                          F.col("session_trip_id").alias("trip_id"), F.col("received_at").alias("start_time"),
                          F.lit(None).cast("timestamp").alias("end_time"),
@@ -161,39 +185,42 @@ class IngestResult:
 
 def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFrame,
                      flat_stops: DataFrame, alerts: DataFrame, telemetry: DataFrame | None = None,
-                     defaults: dict[str, float] | None = None) -> IngestResult:
+                     defaults: dict[str, float] | None = None, session_id_base: DataFrame | None = None,
+                     alert_id_base: DataFrame | None = None) -> IngestResult:
     """Full ingest of HTTP envelopes: decode, authenticate, mark alive, attach sessions,
     store readings and raise deduplicated alerts, with one outcome per ``seq``.
 
-    Alerts raised by earlier messages of the batch mute later violations of the
-    same (stop, type), exactly as if messages were handled one at a time in
-    ``seq`` order.
+    Each envelope is decoded once and its row flows through every step; the
+    other inputs (devices, per-IMEI sessions, per-trip limits, open-alert keys)
+    are small and joined to it. Alerts raised by earlier messages of the batch
+    mute later violations of the same (stop, type), exactly as if messages were
+    handled one at a time in ``seq`` order. New ids are computed above the
+    highest ids of ``session_id_base`` / ``alert_id_base`` (default: the given
+    tables), so a stream that adds its own rows to ``sessions`` and ``alerts``
+    assigns the same ids as one batch over all messages.
     """
     decoded = decode_device_messages(messages)
-    auth = authenticate_messages(decoded, devices)
-    accepted = auth.where("accepted")
-    resolved = resolve_sessions(accepted.where(F.col("kind") == "telemetry").select("seq", "imei", "trip_id"),
-                                sessions)
-
-    a = auth.select("seq", F.col("device_id"), F.col("reason").alias("_auth_reason"))
-    r = resolved.select("seq", F.col("monitoring_session_id").alias("_sid"),
-                        F.col("session_trip_id").alias("_strip"), F.col("reason").alias("_sess_reason"))
-    base = decoded.join(a, "seq", "left").join(r, "seq", "left")
+    creds = with_credentials(decoded, devices)
+    accepted = F.col("checked") & F.col("auth_reason").isNull()
+    attached = attach_sessions(creds, sessions, accepted & (F.col("kind") == "telemetry"), session_id_base)
+
     decode_reason = F.col("reason")
     reason = (F.when(decode_reason.isin("bad_json", "missing_imei"), decode_reason)
-              .when(F.col("_auth_reason").isNotNull(), F.col("_auth_reason"))
-              .when((F.col("kind") == "telemetry") & F.col("_sess_reason").isNotNull(), F.col("_sess_reason"))
+              .when(F.col("auth_reason").isNotNull(), F.col("auth_reason"))
+              .when((F.col("kind") == "telemetry") & F.col("session_reason").isNotNull(), F.col("session_reason"))
               .when(decode_reason == "bad_time", decode_reason))
     outcome = (F.when(reason.isNotNull(), F.lit("rejected"))
                .when(F.col("kind") == "heartbeat", F.lit("alive"))
                .otherwise(F.lit("stored")))
     stored = outcome == "stored"
-    rows = base.select(
+    rows = attached.select(
         "seq", "kind", "received_at", outcome.alias("outcome"), reason.alias("reason"), "imei", "device_id",
-        F.when(stored, F.col("_sid")).alias("monitoring_session_id"),
+        F.when(stored, F.col("monitoring_session_id")).alias("monitoring_session_id"),
         F.when(stored, F.coalesce(F.col("recorded_at"), F.col("received_at"))).alias("event_time"),
         *[F.when(stored, F.col(m)).alias(m) for m in MEASURES],
-        F.when(stored, F.col("_strip")).alias("trip_key"),
+        F.when(stored, F.col("session_trip_id")).alias("trip_key"),
+        (accepted.isNotNull() & accepted).alias("_contact"),
+        (F.col("session_outcome") == "opened").alias("_opened"),
     )
 
     stored_rows = rows.where(F.col("outcome") == "stored")
@@ -205,8 +232,8 @@ def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFram
     kept = rules.suppress_duplicate_alerts(
         violations.select("seq", "delivery_order_id", "alert_type", "description", "received_at"),
         rules.open_alerts(alerts), order_col="seq")
-    raised = rules.raise_alerts(kept, alerts, order_col="seq").join(kept.select("seq", "alert_type", "received_at"),
-                                                                   ["seq", "alert_type"])
+    raised = rules.raise_alerts(kept, alerts if alert_id_base is None else alert_id_base, order_col="seq") \
+        .join(kept.select("seq", "alert_type", "received_at"), ["seq", "alert_type"])
     per_seq = (kept.groupBy("seq")
                .agg(F.array_sort(F.collect_list(F.struct(rules.type_slot(F.col("alert_type")).alias("o"),
                                                          F.col("alert_type").alias("t")))).alias("_a"))
@@ -223,10 +250,10 @@ def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFram
         *[F.col(m).cast("float").alias(m) for m in MEASURES],
         F.col("event_time").alias("created_at"), F.col("received_at").alias("inserted_at"),
         F.col("received_at").alias("updated_at"), utc_date(F.col("received_at")).alias("arrival_date"))
-    opened = opened_session_rows(resolved, decoded)
+    opened = opened_session_rows(attached.where(F.col("session_outcome") == "opened"))
     new_alerts = rules.alert_rows(raised, F.col("received_at"))
     new_incidents = rules.incident_rows(raised, F.col("received_at"))
-    touched = touch_devices(devices, accepted.select("device_id", "received_at"))
+    touched = touch_devices(devices, rows.where("_contact").select("device_id", "received_at"))
     return IngestResult(outcomes, readings, opened, new_alerts, new_incidents, touched)
 
 

@@ -214,3 +214,44 @@ def first_violation_per_delivery(violations: DataFrame) -> DataFrame:
                     F.col("f.inserted_at").alias("first_inserted_at"),
                     F.col("f.measure").alias("first_measure"),
                     "violations", "last_telemetry_id"))
+
+
+def release_keys(alerts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Acknowledge and close requests of existing alerts, keyed by the alert's (stop, type).
+
+    Returns ``seq``, ``at``, ``delivery_order_id`` and ``alert_type``; copies of
+    a request (same ``seq``) count once.
+    """
+    ev = (changes.dropDuplicates(["seq"])
+          .where((F.col("entity") == "alert") & F.col("action").isin("acknowledge", "close")))
+    keyed = alerts.select(F.col("id").alias("target_id"), "delivery_order_id", "alert_type")
+    return ev.join(keyed, "target_id").select("seq", "at", "delivery_order_id", "alert_type")
+
+
+def replay_threshold_alerts(violations: DataFrame, released: DataFrame, open_keys: DataFrame) -> DataFrame:
+    """Batch replay of arm/disarm alerting per (stop, type).
+
+    A key starts armed unless it has an OPEN alert; a violation emits when the
+    key is armed and disarms it; a release re-arms it. Events are merged by time
+    (``inserted_at`` against ``at``), a release first at equal times.
+
+    Each release starts a new epoch of its key. A violation's epoch is the number
+    of its key's releases at or before its time, so the emitted rows are the
+    first violation of each (key, epoch), minus epoch 0 of keys that start
+    disarmed. Releases are few per key and are gathered into one sorted array
+    per key; violations are never gathered, so a hot key stays spread out.
+    """
+    rel = (released.groupBy("delivery_order_id", "alert_type")
+           .agg(F.array_sort(F.collect_list("at")).alias("_rel")))
+    v = violations.join(rel, null_safe_key(violations, rel), "left").select(
+        violations["*"], F.col("_rel"))
+    epoch = F.coalesce(F.size(F.filter(F.col("_rel"), lambda r: r <= F.col("inserted_at"))), F.lit(0))
+    v = v.withColumn("_epoch", F.greatest(epoch, F.lit(0))).drop("_rel")
+    payload = F.struct("telemetry_id", "inserted_at", "description")
+    firsts = (v.groupBy("delivery_order_id", "alert_type", "_epoch")
+              .agg(F.min_by(payload, F.struct("inserted_at", "telemetry_id")).alias("f"))
+              .select("delivery_order_id", "alert_type", "_epoch", "f.*"))
+    keys = open_keys.select("delivery_order_id", "alert_type").distinct().withColumn("_open", F.lit(True))
+    j = firsts.join(keys, null_safe_key(firsts, keys), "left").select(firsts["*"], F.col("_open"))
+    kept = j.where(~((F.col("_epoch") == 0) & F.coalesce(F.col("_open"), F.lit(False))))
+    return kept.select("telemetry_id", "delivery_order_id", "alert_type", "inserted_at", "description")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -36,7 +38,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running "
-            "jobs that checkpoint or keep streaming state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder before running "
+                "jobs that checkpoint or keep streaming state")
+        # A single-machine session: everything runs on this host, so a private
+        # scratch folder is shared by construction.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reefline-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

@@ -1,0 +1,229 @@
+"""Keyed-state streams: device liveness and arm/disarm threshold alerting.
+
+Both use ``applyInPandasWithState``: rows of one key arrive as Arrow batches,
+the Python state function sees them as pandas frames, and the per-key state
+(a few scalars) lives in the checkpointed state store. Within one micro-batch a
+key's rows are handled in one task; micro-batch size bounds that work.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from reefline.operators import ingest, rules
+from reefline.sources.messages import decode_device_messages
+from reefline.sources.tables import Tables
+from reefline.streaming.common import drain, read_table_stream, run_folder
+
+# The state functions run in Python workers. Pickling this module by value lets
+# them run on executors where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SILENCE_SCHEMA = ("device_id long, last_contact timestamp, offline_at timestamp, "
+                  "recovered_at timestamp, kind string")
+LIVENESS_STATE = "last_us long, open_emitted boolean"
+
+
+def _silence_rows(device_id, rows):
+    if not rows:
+        return pd.DataFrame({"device_id": pd.Series([], dtype="int64"),
+                             "last_contact": pd.Series([], dtype="datetime64[us, UTC]"),
+                             "offline_at": pd.Series([], dtype="datetime64[us, UTC]"),
+                             "recovered_at": pd.Series([], dtype="datetime64[us, UTC]"),
+                             "kind": pd.Series([], dtype="object")})
+    frame = pd.DataFrame(rows, columns=["last_us", "offline_us", "recovered_us", "kind"])
+    out = pd.DataFrame({"device_id": pd.Series([int(device_id)] * len(frame), dtype="int64")})
+    for src, dst in (("last_us", "last_contact"), ("offline_us", "offline_at"), ("recovered_us", "recovered_at")):
+        out[dst] = pd.to_datetime(frame[src], unit="us", utc=True)
+    out["kind"] = frame["kind"].values
+    return out
+
+
+def liveness_state_fn(seconds: float):
+    """State function: emits a ``closed`` row per gap longer than ``seconds``, an ``open``
+    row when the event-time clock passes a device's deadline, and a ``last`` row with the
+    device's newest contact of the micro-batch."""
+    limit = int(round(seconds * 1_000_000))
+
+    def fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        device_id = key[0]
+        last, emitted = (state.get if state.exists else (None, False))
+        rows = []
+        if state.hasTimedOut:
+            if last is not None and not emitted:
+                rows.append((last, last + limit, None, "open"))
+            state.update((last, True))
+            yield _silence_rows(device_id, rows)
+            return
+        times = []
+        for pdf in frames:
+            ts = pd.to_datetime(pdf["received_at"], utc=True)
+            times.extend(int(v) // 1000 for v in ts.astype("int64").tolist())
+        for t in sorted(set(times)):
+            if last is not None and t <= last:
+                continue
+            if last is not None and t - last > limit:
+                rows.append((last, last + limit, t, "closed"))
+                emitted = False
+            last = t
+        if last is None:
+            yield _silence_rows(device_id, rows)
+            return
+        rows.append((last, last + limit, None, "last"))
+        deadline_ms = (last + limit) // 1000 + 1
+        watermark = state.getCurrentWatermarkMs()
+        if watermark > 0 and deadline_ms <= watermark:
+            if not emitted:
+                rows.append((last, last + limit, None, "open"))
+            emitted = True
+            state.update((last, emitted))
+        else:
+            state.update((last, emitted))
+            state.setTimeoutTimestamp(deadline_ms)
+        yield _silence_rows(device_id, rows)
+
+    return fn
+
+
+def authenticated_contacts(messages: DataFrame, devices: DataFrame) -> DataFrame:
+    """Device id and arrival time of every authenticated HTTP envelope (stream or batch)."""
+    decoded = decode_device_messages(messages.where(F.col("source") == "http"))
+    auth = ingest.authenticate_messages(decoded, devices)
+    return auth.where("accepted").select("device_id", "received_at")
+
+
+def final_silences(raw: DataFrame, seconds: float) -> DataFrame:
+    """Resolve the stream's rows into one row per silence.
+
+    A ``closed`` row wins over an ``open`` row of the same silence. Devices
+    whose newest contact has no row yet get a trailing silence: the clock is
+    taken to be the newest contact of all devices plus ``seconds`` plus one
+    microsecond, as when time has advanced past every deadline.
+    """
+    closed = raw.where(F.col("kind") == "closed").select("device_id", "last_contact", "offline_at", "recovered_at")
+    opened = (raw.where(F.col("kind") == "open").select("device_id", "last_contact", "offline_at", "recovered_at")
+              .join(closed.select("device_id", "last_contact"), ["device_id", "last_contact"], "left_anti"))
+    latest = raw.where(F.col("kind") == "last").groupBy("device_id").agg(F.max("last_contact").alias("last_contact"))
+    have = closed.select("device_id", "last_contact").unionByName(opened.select("device_id", "last_contact"))
+    micros = int(round(seconds * 1_000_000))
+    trailing = (latest.join(have, ["device_id", "last_contact"], "left_anti")
+                .select("device_id", "last_contact",
+                        F.timestamp_micros(F.unix_micros("last_contact") + F.lit(micros)).alias("offline_at"),
+                        F.lit(None).cast("timestamp").alias("recovered_at")))
+    return closed.unionByName(opened.dropDuplicates(["device_id", "last_contact"])).unionByName(trailing)
+
+
+def disconnection_alerts(silences: DataFrame) -> DataFrame:
+    """One DISCONNECTION alert per silence, raised at its offline time."""
+    return silences.select("device_id", "last_contact", F.lit("DISCONNECTION").alias("alert_type"),
+                           F.lit("OPEN").alias("alert_status"), F.col("offline_at").alias("created_at"))
+
+
+def start_device_liveness_stream(spark: SparkSession, source_folder: str, location: str, out: str,
+                                 checkpoint: str, seconds: float = 90, lateness: str = "1 hour",
+                                 max_files: int | None = None):
+    """Start watching envelope files for contacts; silences go to ``out`` as Parquet."""
+    t = Tables(spark, location)
+    stream = read_table_stream(spark, source_folder, "device_messages", max_files)
+    contacts = authenticated_contacts(stream, t.devices).withWatermark("received_at", lateness)
+    rows = contacts.groupBy("device_id").applyInPandasWithState(
+        liveness_state_fn(seconds), SILENCE_SCHEMA, LIVENESS_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return (rows.writeStream.format("parquet").option("path", out)
+            .option("checkpointLocation", checkpoint).outputMode("append").start())
+
+
+def device_liveness_stream(spark: SparkSession, location: str, seconds: float = 90, max_files: int | None = None,
+                           source_folder: str | None = None) -> DataFrame:
+    """Run the liveness stream over the envelope table and return one row per silence."""
+    run = run_folder(spark, "device-liveness")
+    drain(start_device_liveness_stream(spark, source_folder or location, location, f"{run}/silences",
+                                       f"{run}/checkpoint", seconds, max_files=max_files))
+    return final_silences(spark.read.parquet(f"{run}/silences"), seconds)
+
+
+ALERT_EVENT_SCHEMA = ("telemetry_id long, delivery_order_id long, alert_type string, inserted_at timestamp, "
+                      "description string")
+ARMED_STATE = "armed boolean"
+
+
+def threshold_state_fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Arm/disarm per (stop, type): emit on a violation while armed; a release re-arms."""
+    parts = list(frames)
+    if not parts:
+        return
+    events = pd.concat(parts, ignore_index=True)
+    if events.empty:
+        return
+    events = (events.drop_duplicates(["kind_order", "order_id"])
+              .sort_values(["at", "kind_order", "order_id"], kind="mergesort"))
+    if state.exists:
+        armed = bool(state.get[0])
+    else:
+        armed = not bool(events["initially_open"].iloc[0])
+    emitted = []
+    for row in events.itertuples(index=False):
+        if row.kind_order == 0:
+            armed = True
+        elif armed:
+            emitted.append(row)
+            armed = False
+    state.update((armed,))
+    if emitted:
+        out = pd.DataFrame(emitted)
+        yield pd.DataFrame({
+            "telemetry_id": out["order_id"].astype("int64"),
+            "delivery_order_id": out["delivery_order_id"].astype("Int64"),
+            "alert_type": out["alert_type"].astype(str),
+            "inserted_at": pd.to_datetime(out["at"], utc=True),
+            "description": out["description"].astype(str)})
+
+
+def threshold_events(telemetry: DataFrame, changes: DataFrame, tables: Tables) -> DataFrame:
+    """Violations and releases merged into one event stream keyed by (stop, type)."""
+    flat = rules.flatten_delivery_orders(tables.delivery_orders)
+    limits = rules.session_limits(tables.monitoring_sessions, flat)
+    readings = rules.stored_readings(telemetry).join(limits, "monitoring_session_id", "inner")
+    v = rules.violations_of(readings.drop("trip_key")).select(
+        F.lit(1).alias("kind_order"), F.col("telemetry_id").alias("order_id"), "delivery_order_id", "alert_type",
+        F.col("inserted_at").alias("at"), "description")
+    ev = changes.where((F.col("entity") == "alert") & F.col("action").isin("acknowledge", "close"))
+    keyed = tables.alerts.select(F.col("id").alias("target_id"), "delivery_order_id", "alert_type")
+    r = ev.join(keyed, "target_id").select(
+        F.lit(0).alias("kind_order"), F.col("seq").alias("order_id"), "delivery_order_id", "alert_type", "at",
+        F.lit(None).cast("string").alias("description"))
+    merged = v.unionByName(r)
+    open_keys = rules.open_alerts(tables.alerts).select("delivery_order_id", "alert_type",
+                                                        F.lit(True).alias("initially_open"))
+    j = merged.join(open_keys, rules.null_safe_key(merged, open_keys), "left").select(
+        merged["*"], F.coalesce(F.col("initially_open"), F.lit(False)).alias("initially_open"))
+    return j
+
+
+def start_threshold_alert_stream(spark: SparkSession, source_folder: str, location: str, out: str,
+                                 checkpoint: str, max_files: int | None = None):
+    """Start the arm/disarm alert stream over reading and change files in ``source_folder``."""
+    t = Tables(spark, location)
+    telemetry = read_table_stream(spark, source_folder, "telemetry_data", max_files)
+    changes = read_table_stream(spark, source_folder, "record_changes", max_files)
+    events = threshold_events(telemetry, changes, t)
+    emitted = events.groupBy("delivery_order_id", "alert_type").applyInPandasWithState(
+        threshold_state_fn, ALERT_EVENT_SCHEMA, ARMED_STATE, "append", GroupStateTimeout.NoTimeout)
+    return (emitted.writeStream.format("parquet").option("path", out)
+            .option("checkpointLocation", checkpoint).outputMode("append").start())
+
+
+def threshold_alert_stream(spark: SparkSession, location: str, max_files: int | None = None,
+                           source_folder: str | None = None) -> DataFrame:
+    """Run the threshold alert stream over stored readings and changes; return emitted alerts."""
+    run = run_folder(spark, "threshold-alerts")
+    drain(start_threshold_alert_stream(spark, source_folder or location, location, f"{run}/alerts",
+                                       f"{run}/checkpoint", max_files))
+    return spark.read.parquet(f"{run}/alerts")
