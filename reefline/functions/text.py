@@ -31,28 +31,19 @@ def iso_instant_millis(ts: Column) -> Column:
 def plain_number(x: Column) -> Column:
     """Shortest round-trip decimal text of a double with no exponent.
 
-    Integral values print without a fraction (``8``, not ``8.0``); ``1.0E7``
-    prints ``10000000`` and ``1.0E-4`` prints ``0.0001``.
+    Integral values print without a fraction (``8``, not ``8.0``), ``-0`` prints
+    ``0``, ``1.0E7`` prints ``10000000`` and ``1.0E-4`` prints ``0.0001``. The
+    exponent forms are expanded exactly through a decimal of the same digits.
     """
     s = x.cast("string")
-    has_exp = s.contains("E")
-    sign = F.regexp_extract(s, r"^(-?)", 1)
-    int_part = F.regexp_extract(s, r"^-?(\d+)", 1)
-    frac_part = F.regexp_extract(s, r"^-?\d+\.(\d+)E", 1)
-    exponent = F.regexp_extract(s, r"E(-?\d+)$", 1).try_cast("int")
-    digits = F.concat(int_part, frac_part)
-    point = F.length(int_part) + exponent
-    n = F.length(digits)
-    expanded = (
-        F.when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
-        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .otherwise(F.concat(F.substring(digits, 1, 1_000_000).substr(F.lit(1), point), F.lit("."),
-                            digits.substr(point + 1, F.lit(1_000_000)))))
-    expanded = F.when(expanded.contains("."),
-                      F.regexp_replace(F.regexp_replace(expanded, r"0+$", ""), r"\.$", "")
-                      ).otherwise(expanded)
-    plain = F.when(has_exp, F.concat(sign, expanded)).otherwise(F.regexp_replace(s, r"\.0$", ""))
-    return F.when(x.isNull(), F.lit(None).cast("string")).when(x == 0, F.lit("0")).otherwise(plain)
+    small = F.regexp_replace(F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", "")
+    big = s.try_cast("decimal(38,0)").cast("string")
+    return (F.when(x.isNull(), F.lit(None).cast("string"))
+            .when(x == 0, F.lit("0"))
+            .when(~s.contains("E"), F.regexp_replace(s, r"\.0$", ""))
+            .when(F.abs(x) >= F.lit(1e20), F.coalesce(big, s))
+            .when(F.abs(x) >= F.lit(1e-18), F.coalesce(small, s))
+            .otherwise(s))
 
 
 def float_as_decimal_double(x: Column) -> Column:

@@ -10,6 +10,7 @@ alert muting later violations of its key) are expressed with per-key minimum
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -186,7 +187,8 @@ class IngestResult:
 def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFrame,
                      flat_stops: DataFrame, alerts: DataFrame, telemetry: DataFrame | None = None,
                      defaults: dict[str, float] | None = None, session_id_base: DataFrame | None = None,
-                     alert_id_base: DataFrame | None = None) -> IngestResult:
+                     alert_id_base: DataFrame | None = None,
+                     materialize: Callable[[DataFrame], DataFrame] | None = None) -> IngestResult:
     """Full ingest of HTTP envelopes: decode, authenticate, mark alive, attach sessions,
     store readings and raise deduplicated alerts, with one outcome per ``seq``.
 
@@ -198,9 +200,16 @@ def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFram
     highest ids of ``session_id_base`` / ``alert_id_base`` (default: the given
     tables), so a stream that adds its own rows to ``sessions`` and ``alerts``
     assigns the same ids as one batch over all messages.
+
+    ``materialize`` (for example ``DataFrame.checkpoint``) is applied twice:
+    to the decoded rows once they carry credentials (the session step reads
+    them twice) and to the per-message outcome rows (every output reads them),
+    so envelopes are parsed and joined once.
     """
     decoded = decode_device_messages(messages)
     creds = with_credentials(decoded, devices)
+    if materialize is not None:
+        creds = materialize(creds)
     accepted = F.col("checked") & F.col("auth_reason").isNull()
     attached = attach_sessions(creds, sessions, accepted & (F.col("kind") == "telemetry"), session_id_base)
 
@@ -221,7 +230,10 @@ def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFram
         F.when(stored, F.col("session_trip_id")).alias("trip_key"),
         (accepted.isNotNull() & accepted).alias("_contact"),
         (F.col("session_outcome") == "opened").alias("_opened"),
+        "session_trip_id", F.col("monitoring_session_id").alias("_session"),
     )
+    if materialize is not None:
+        rows = materialize(rows)
 
     stored_rows = rows.where(F.col("outcome") == "stored")
     keys = stored_rows.select("trip_key").where(F.col("trip_key").isNotNull())
@@ -250,7 +262,11 @@ def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFram
         *[F.col(m).cast("float").alias(m) for m in MEASURES],
         F.col("event_time").alias("created_at"), F.col("received_at").alias("inserted_at"),
         F.col("received_at").alias("updated_at"), utc_date(F.col("received_at")).alias("arrival_date"))
-    opened = opened_session_rows(attached.where(F.col("session_outcome") == "opened"))
+    opened = rows.where("_opened").select(
+        F.col("_session").alias("id"), F.col("imei").alias("device_id"),
+        F.col("session_trip_id").alias("trip_id"), F.col("received_at").alias("start_time"),
+        F.lit(None).cast("timestamp").alias("end_time"), F.col("received_at").alias("created_at"),
+        F.lit("ACTIVE").alias("status"))
     new_alerts = rules.alert_rows(raised, F.col("received_at"))
     new_incidents = rules.incident_rows(raised, F.col("received_at"))
     touched = touch_devices(devices, rows.where("_contact").select("device_id", "received_at"))

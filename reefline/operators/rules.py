@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefline.functions.ids import next_ids, table_max
-from reefline.functions.jsonvals import decode_limits, decode_location, integer_text_key
+from reefline.functions.jsonvals import integer_text_key, limits_of, location_of, parsed_object
 from reefline.functions.text import float_as_decimal_double, non_empty, plain_number
 from reefline.schemas import DEFAULT_LIMITS
 
@@ -23,16 +23,18 @@ DEGREES = "°C"
 
 
 def flatten_delivery_orders(stops: DataFrame) -> DataFrame:
-    """Stops with the five limits and the location lifted out of their JSON text."""
-    lim = decode_limits(F.col("order_thresholds"))
-    loc = decode_location(F.col("location"))
+    """Stops with the five limits and the location lifted out of their JSON text.
+
+    Each JSON column is parsed once into a VARIANT in its own projection; the
+    fields are then read from the parsed value.
+    """
     others = [c for c in stops.columns if c not in ("order_thresholds", "location")]
-    return stops.select(
-        *others,
-        *[lim[c].alias(c) for c in LIMIT_COLUMNS],
-        loc["address"].alias("address"), loc["latitude"].alias("latitude"),
-        loc["longitude"].alias("longitude"),
-    )
+    parsed = stops.select(*others, parsed_object(F.col("order_thresholds")).alias("_lim"),
+                          parsed_object(F.col("location")).alias("_loc"))
+    return parsed.select(*others, limits_of(F.col("_lim")).alias("_l"), location_of(F.col("_loc")).alias("_p")) \
+        .select(*others, *[F.col(f"_l.{c}").alias(c) for c in LIMIT_COLUMNS],
+                F.col("_p.address").alias("address"), F.col("_p.latitude").alias("latitude"),
+                F.col("_p.longitude").alias("longitude"))
 
 
 def chosen_stops(flat_stops: DataFrame) -> DataFrame:

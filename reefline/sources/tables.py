@@ -29,6 +29,7 @@ class Tables:
         self.spark = spark
         self.location = location
         self._frames: dict[str, DataFrame] = {}
+        self.memo: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:

@@ -50,7 +50,8 @@ def ingest_batch(spark: SparkSession, location: str, out: str, batch: DataFrame,
     alerts = _with_earlier(spark, t.alerts, f"{out}/alerts", batch_id)
     res = ingest.telemetry_ingest(
         messages, t.devices, sessions, rules.flatten_delivery_orders(t.delivery_orders), alerts,
-        telemetry=t.telemetry_data, session_id_base=t.monitoring_sessions, alert_id_base=t.alerts)
+        telemetry=t.telemetry_data, session_id_base=t.monitoring_sessions, alert_id_base=t.alerts,
+        materialize=lambda df: df.persist())
     outcomes = res.outcomes.withColumn("day", utc_date(F.col("received_at")))
     outcomes.persist()
     try:
