@@ -22,7 +22,7 @@ MICROS = 1_000_000
 def offline_seconds(value: object) -> float:
     """Offline threshold: zero or non-numeric becomes 90, values below 1 become 1."""
     try:
-        seconds = float(value)  # type: ignore[arg-type]
+        seconds = float(str(value))
     except (TypeError, ValueError):
         return 90.0
     if seconds != seconds or seconds == 0:
