@@ -142,3 +142,9 @@ def match_identities(spark: SparkSession, location: str) -> DataFrame:
     """Delivery contact emails matched to user accounts."""
     t = Tables(spark, location)
     return V.match_identities(t.delivery_orders, t.users)
+
+
+def trip_documents(spark: SparkSession, location: str) -> DataFrame:
+    """One nested document per trip: origin and ordered stops."""
+    t = Tables(spark, location)
+    return D.trip_documents(t.trips, t.origin_points, t.delivery_orders)
