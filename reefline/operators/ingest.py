@@ -244,6 +244,8 @@ def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFram
     kept = rules.suppress_duplicate_alerts(
         violations.select("seq", "delivery_order_id", "alert_type", "description", "received_at"),
         rules.open_alerts(alerts), order_col="seq")
+    if materialize is not None:
+        kept = materialize(kept)
     raised = rules.raise_alerts(kept, alerts if alert_id_base is None else alert_id_base, order_col="seq") \
         .join(kept.select("seq", "alert_type", "received_at"), ["seq", "alert_type"])
     per_seq = (kept.groupBy("seq")

@@ -43,18 +43,29 @@ def _with_earlier(spark: SparkSession, base: DataFrame, folder: str, batch_id: i
 
 
 def ingest_batch(spark: SparkSession, location: str, out: str, batch: DataFrame, batch_id: int) -> None:
-    """Run telemetry ingest on one micro-batch against the tables plus earlier micro-batches."""
+    """Run telemetry ingest on one micro-batch against the tables plus earlier micro-batches.
+
+    Intermediate per-message rows are cached (and counted, so they are computed
+    once) for the duration of the micro-batch and released at its end.
+    """
+    held: list[DataFrame] = []
+
+    def hold(df: DataFrame) -> DataFrame:
+        df = df.persist()
+        df.count()
+        held.append(df)
+        return df
+
     t = Tables(spark, location)
-    messages = _new_messages(spark, batch.where(F.col("source") == "http"), out, batch_id).persist()
-    sessions = _with_earlier(spark, t.monitoring_sessions, f"{out}/sessions", batch_id)
-    alerts = _with_earlier(spark, t.alerts, f"{out}/alerts", batch_id)
-    res = ingest.telemetry_ingest(
-        messages, t.devices, sessions, rules.flatten_delivery_orders(t.delivery_orders), alerts,
-        telemetry=t.telemetry_data, session_id_base=t.monitoring_sessions, alert_id_base=t.alerts,
-        materialize=lambda df: df.persist())
-    outcomes = res.outcomes.withColumn("day", utc_date(F.col("received_at")))
-    outcomes.persist()
     try:
+        messages = hold(_new_messages(spark, batch.where(F.col("source") == "http"), out, batch_id))
+        sessions = _with_earlier(spark, t.monitoring_sessions, f"{out}/sessions", batch_id)
+        alerts = _with_earlier(spark, t.alerts, f"{out}/alerts", batch_id)
+        res = ingest.telemetry_ingest(
+            messages, t.devices, sessions, rules.flatten_delivery_orders(t.delivery_orders), alerts,
+            telemetry=t.telemetry_data, session_id_base=t.monitoring_sessions, alert_id_base=t.alerts,
+            materialize=hold)
+        outcomes = hold(res.outcomes.withColumn("day", utc_date(F.col("received_at"))))
         batch_output(outcomes, f"{out}/outcomes", batch_id, partition_by="day")
         batch_output(res.readings, f"{out}/readings", batch_id, partition_by="arrival_date")
         batch_output(res.sessions, f"{out}/sessions", batch_id)
@@ -66,8 +77,8 @@ def ingest_batch(spark: SparkSession, location: str, out: str, batch: DataFrame,
         batch_output(outcomes.where(F.col("outcome") == "rejected").select("seq", "reason", "imei", "received_at"),
                      f"{out}/rejects", batch_id)
     finally:
-        outcomes.unpersist()
-        messages.unpersist()
+        for df in held:
+            df.unpersist()
 
 
 def start_telemetry_ingest_stream(spark: SparkSession, source_folder: str, location: str, out: str,
