@@ -57,8 +57,8 @@ def plan_catalog(plans: DataFrame, subscriptions: DataFrame, name: str = DEFAULT
 
 def subscription_details(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Subscriptions with their plan nested in place of ``plan_id``; ISO renewal date."""
-    p = F.broadcast(plans.select(F.col("id").alias("_pid"), F.struct(
-        "id", "name", "limits", F.col("price").cast("double").alias("price"), "description").alias("plan")))
+    p = plans.select(F.col("id").alias("_pid"), F.struct(
+        "id", "name", "limits", F.col("price").cast("double").alias("price"), "description").alias("plan"))
     j = subscriptions.join(p, subscriptions.plan_id == p._pid, "left")
     return j.select("id", "user_id", "status", F.date_format("renewal", "yyyy-MM-dd").alias("renewal"),
                     "payment_method", "plan")
@@ -173,11 +173,12 @@ def mark_sent(notifications: DataFrame, events: DataFrame) -> tuple[DataFrame, D
 
 def provision_subscriptions(users: DataFrame, subscriptions: DataFrame, plans: DataFrame, as_of: dt.date,
                             payments: DataFrame | None = None, demo_history: bool = False
-                            ) -> tuple[DataFrame, DataFrame]:
+                            ) -> tuple[DataFrame, DataFrame | None]:
     """Users with no subscription get the default plan, ACTIVE, renewing in one month.
 
     With ``demo_history`` each also gets three PAID payments at the plan's price,
-    dated 0, 1 and 2 months back. Returns ``(new_subscriptions, new_payments)``.
+    dated 0, 1 and 2 months back. Returns ``(new_subscriptions, new_payments)``;
+    ``new_payments`` is None without ``demo_history``.
     """
     chosen = default_plan(plans)
     day = _day(as_of)
@@ -189,7 +190,7 @@ def provision_subscriptions(users: DataFrame, subscriptions: DataFrame, plans: D
         F.lit("ACTIVE").alias("status"), F.add_months(day, 1).alias("renewal"),
         F.lit(None).cast("string").alias("payment_method"))
     if not demo_history:
-        return subs, subs.limit(0).select(F.lit(None).cast("long").alias("id"))
+        return subs, None
     base = table_max(payments) if payments is not None else F.lit(0).cast("long")
     hist = with_plan.select("user_id", "_price", F.explode(F.sequence(F.lit(0), F.lit(2))).alias("k"))
     pays = hist.select(
