@@ -15,6 +15,25 @@ from reefline.functions.ranking import descending_rank
 DEVICE_PUBLIC = ("id", "imei", "firmware", "online", "vehicle_plate", "last_seen_at", "created_at", "updated_at")
 
 
+def lookup(table: DataFrame, keys: DataFrame, by: str, public: tuple[str, ...] | None = None) -> DataFrame:
+    """Bulk fetch of rows whose ``by`` column equals one of the keys (column ``by`` of ``keys``).
+
+    Only ``public`` columns are returned (all when omitted); keys with no row give nothing.
+    """
+    wanted = keys.select(by).where(F.col(by).isNotNull()).distinct()
+    rows = table.join(wanted, by, "left_semi")
+    return rows.select(*(public or table.columns))
+
+
+def list_table(table: DataFrame, public: tuple[str, ...] | None = None, newest_first: bool = True) -> DataFrame:
+    """A whole listing with a rank column: highest id first, or lowest first when not ``newest_first``."""
+    cols = list(public or table.columns)
+    if newest_first:
+        return descending_rank(table.select(*cols), "id").select("id", "rank", *[c for c in cols if c != "id"])
+    flipped = table.select(*cols).withColumn("_neg", -F.col("id"))
+    return descending_rank(flipped, "_neg").drop("_neg").select("id", "rank", *[c for c in cols if c != "id"])
+
+
 def list_devices(devices: DataFrame) -> DataFrame:
     """Every device with public columns (never the secret), ranked newest first."""
     return descending_rank(devices.select(*DEVICE_PUBLIC), "id").select(
@@ -125,10 +144,16 @@ def session_telemetry(telemetry: DataFrame, session_ids: DataFrame) -> DataFrame
                          "temperature", "humidity", "vibration")
 
 
-def alert_trail(incidents: DataFrame, alert_ids: DataFrame) -> DataFrame:
-    """Incidents of the given alerts, ranked per alert newest first."""
+def alert_trail(incidents: DataFrame, alert_ids: DataFrame, notifications: DataFrame | None = None) -> DataFrame:
+    """Incidents (and, when given, notifications) of the given alerts, each kind ranked per
+    alert newest first."""
     keys = alert_ids.select(F.col("id").alias("alert_id")).distinct()
     rows = incidents.join(keys, "alert_id", "left_semi").select(
         "alert_id", F.lit("incident").alias("kind"), F.col("id").alias("item_id"),
         F.col("description").alias("text"), F.col("inserted_at").alias("at"))
-    return descending_rank(rows, "item_id", ["alert_id"]).select("alert_id", "kind", "item_id", "rank", "text", "at")
+    if notifications is not None:
+        rows = rows.unionByName(notifications.join(keys, "alert_id", "left_semi").select(
+            "alert_id", F.lit("notification").alias("kind"), F.col("id").alias("item_id"),
+            F.col("message").alias("text"), F.col("created_at").alias("at")))
+    return descending_rank(rows, "item_id", ["alert_id", "kind"]).select(
+        "alert_id", "kind", "item_id", "rank", "text", "at")

@@ -117,3 +117,12 @@ def test_vehicle_inventory_distinct_sorted(spark):
     veh = table(spark, "vehicles", [{"id": 1, "capabilities": ["b", "a", "b", "A "], "device_imeis": []}])
     row = V.vehicle_inventory(veh).first()
     assert (list(row.capabilities), list(row.device_imeis)) == (["A ", "a", "b"], [])
+
+
+def test_lookup_and_listing(spark):
+    devices = table(spark, "devices", [{"id": i, "imei": f"35{i}", "device_secret": "made-up"} for i in range(1, 6)])
+    keys = spark.createDataFrame([("352",), ("354",), ("999",), (None,)], "imei string")
+    got = V.lookup(devices, keys, "imei", ("id", "imei"))
+    assert sorted(r.id for r in got.collect()) == [2, 4] and "device_secret" not in got.columns
+    asc = {r.id: r.rank for r in V.list_table(devices, ("id", "imei"), newest_first=False).collect()}
+    assert asc == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5}
