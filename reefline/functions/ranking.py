@@ -22,9 +22,8 @@ def descending_rank(df: DataFrame, order_col: str, group_cols: Sequence[str] = (
     ``order_col`` must be a unique, non-null integer within each group.
     """
     groups = list(group_cols)
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    stats = df.agg(F.struct(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))).scalar()
+    lo, hi = stats.getField("lo"), stats.getField("hi")
     width = F.greatest(F.lit(1).cast("long"), F.ceil((hi - lo + F.lit(1)) / F.lit(buckets)).cast("long"))
     keyed = df.withColumn("_bucket", F.floor((hi - F.col(order_col)) / width))
     local = keyed.withColumn(

@@ -94,3 +94,57 @@ def test_tracking_codes_unique_and_stable(spark):
     assert all(len(c) == 12 and all(ch in "0123456789ABCDEF" for ch in c) for c, f in a.values() if f)
     other = {r.id: r.tracking_code for r in C.backfill_tracking_codes(trips, "another-salt").collect()}
     assert other[2] != a[2][0]
+
+
+def test_alert_events_release_and_reject(spark):
+    alerts = table(spark, "alerts", [{"id": 1, "delivery_order_id": 7, "alert_type": "TEMPERATURE", "alert_status": "OPEN"},
+                                     {"id": 2, "delivery_order_id": 8, "alert_type": "HUMIDITY", "alert_status": "CLOSED"}])
+    ch = table(spark, "record_changes", [change(1, "alert", "acknowledge", 1), change(2, "alert", "CLOSE", 1),
+                                         change(3, "alert", "close", 2), change(4, "alert", "close", 99),
+                                         change(4, "alert", "close", 99)])
+    nxt, rejected = C.apply_alert_events(alerts, ch)
+    got = {r.id: (r.alert_status, r.released) for r in nxt.collect()}
+    assert got == {1: ("ACKNOWLEDGED", True), 2: ("CLOSED", False)}
+    assert sorted(r.reason for r in rejected.collect()) == ["unknown_action", "unknown_id"]
+    assert [(r.delivery_order_id, r.alert_type) for r in C.releases(nxt).collect()] == [(7, "TEMPERATURE")]
+
+
+def test_delivery_keeps_planned_arrival(spark):
+    stops = table(spark, "delivery_orders", [{"id": 1, "status": "PENDING", "arrival_at": at(0)},
+                                             {"id": 2, "status": "PENDING"}, {"id": 3, "status": "FAILED"}])
+    ch = table(spark, "record_changes", [change(5, "delivery_order", "deliver", 1), change(6, "delivery_order", "deliver", 2),
+                                         change(7, "delivery_order", "deliver", 2)])
+    got = {r.id: (r.status, r.arrival_at, r.updated_at) for r in C.mark_delivered(stops, ch)[0].collect()}
+    naive = lambda m: at(m).replace(tzinfo=None)
+    assert got[1] == ("DELIVERED", naive(0), naive(5))
+    assert got[2] == ("DELIVERED", naive(6), naive(7))
+    assert got[3] == ("FAILED", None, None)
+
+
+def test_register_vehicles_links_and_plates(spark):
+    rows = table(spark, "vehicles", [
+        {"id": 1, "plate": "A-1", "type": "TRUCK", "status": "AVAILABLE", "capabilities": ["GPS", "GPS", "gps"],
+         "device_imeis": ["350000000000005", "359"]},
+        {"id": 2, "plate": "B-2", "type": "VAN", "status": "AVAILABLE", "capabilities": [],
+         "device_imeis": ["350000000000005"]},
+        {"id": 3, "plate": "", "type": "VAN", "status": "AVAILABLE", "capabilities": ["X"], "device_imeis": []}])
+    devices = table(spark, "devices", [{"id": 5, "imei": "350000000000005", "vehicle_plate": None}])
+    links, accepted, nxt_devices, rejected = C.register_vehicles(rows, devices)
+    assert sorted((r.vehicle_id, r.kind, r.value, r.device_found) for r in links.collect()) == [
+        (1, "capability", "GPS", None), (1, "capability", "gps", None), (1, "device", "350000000000005", True),
+        (1, "device", "359", False), (2, "device", "350000000000005", True)]
+    assert nxt_devices.first().vehicle_plate == "B-2"
+    assert [r.id for r in rejected.collect()] == [3]
+
+
+def test_trip_patch_fields_typed_and_lifecycle_untouched(spark):
+    trips = table(spark, "trips", [{"id": 1, "status": "PLANNED", "vehicle_id": 3}])
+    ch = table(spark, "record_changes", [
+        change(1, "trip", "patch", 1, '{"status": "IN_PROGRESS", "vehicleId": 249, "scheduledAt": "2026-03-02T02:09:50.264Z"}'),
+        change(2, "trip", "patch", 1, '{"status": null, "scheduledAt": null}'),
+        change(3, "trip", "patch", 77, '{"status": "PLANNED"}')])
+    nxt, ids, rejected = C.apply_patches(trips, ch, "trip")
+    row = nxt.first()
+    assert (row.status, row.vehicle_id, row.started_at) == ("IN_PROGRESS", 249, None)
+    assert str(row.scheduled_at) == "2026-03-02 02:09:50.264000"
+    assert [r.reason for r in rejected.collect()] == ["unknown_id"]
