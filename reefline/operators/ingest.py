@@ -31,7 +31,8 @@ def with_credentials(decoded: DataFrame, devices: DataFrame) -> DataFrame:
     ``auth_reason``, first that applies: ``missing_credential``,
     ``unknown_device`` (no such IMEI, or no stored secret), ``bad_secret``
     (case-sensitive mismatch). Rows the decoder rejected for ``bad_json`` or
-    ``missing_imei`` get no verdict. The secret column is dropped.
+    ``missing_imei`` get no verdict. ``device_id`` is the id of the device
+    whose IMEI matches, whatever the verdict. The secret column is dropped.
     """
     reg = devices.select(F.col("id").alias("device_id"), F.col("imei").alias("_imei"),
                          F.col("device_secret").alias("_stored"))
@@ -41,7 +42,7 @@ def with_credentials(decoded: DataFrame, devices: DataFrame) -> DataFrame:
               .when(non_empty(F.col("secret")).isNull(), F.lit("missing_credential"))
               .when(F.col("_imei").isNull() | non_empty(F.col("_stored")).isNull(), F.lit("unknown_device"))
               .when(F.col("secret") != F.col("_stored"), F.lit("bad_secret")))
-    return j.select(*[c for c in decoded.columns if c != "secret"], F.when(checked, F.col("device_id")).alias("device_id"),
+    return j.select(*[c for c in decoded.columns if c != "secret"], "device_id",
                     checked.alias("checked"), reason.alias("auth_reason"))
 
 
