@@ -152,7 +152,8 @@ def broker_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFrame)
     """Broker readings placed under the device's newest ACTIVE session, or a drop reason.
 
     The session is matched on the IMEI first, else on the device's numeric id
-    as text. No secret check, liveness change or rules; event time stays null.
+    as text. Measures are decoded from every readable body, whatever the
+    outcome. No secret check, liveness change or rules; event time stays null.
     """
     decoded = decode_broker_messages(messages)
     active = active_session_per_device(sessions)
@@ -168,8 +169,7 @@ def broker_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFrame)
     return j.select(
         "seq", F.when(stored, F.lit("stored")).otherwise(F.lit("rejected")).alias("outcome"),
         reason.alias("reason"), "imei", F.when(stored, session).alias("monitoring_session_id"),
-        *[F.when(stored, F.col(m)).alias(m) for m in MEASURES],
-        "received_at",
+        *MEASURES, "received_at",
     )
 
 

@@ -19,9 +19,9 @@ placed AS (
 SELECT p.seq, CASE WHEN p.reason IS NULL AND p.sid IS NOT NULL THEN 'stored' ELSE 'rejected' END AS outcome,
        coalesce(p.reason, CASE WHEN p.sid IS NULL THEN 'no_session' END) AS reason, p.imei,
        CASE WHEN p.reason IS NULL THEN p.sid END AS monitoring_session_id,
-       CASE WHEN p.sid IS NOT NULL AND p.reason IS NULL THEN (CASE WHEN isfinite(TRY_CAST(regexp_extract(json_extract_string(p.b, '$.temperature'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE)) THEN TRY_CAST(regexp_extract(json_extract_string(p.b, '$.temperature'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) END) END AS temperature,
-       CASE WHEN p.sid IS NOT NULL AND p.reason IS NULL THEN (CASE WHEN isfinite(TRY_CAST(regexp_extract(json_extract_string(p.b, '$.humidity'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE)) THEN TRY_CAST(regexp_extract(json_extract_string(p.b, '$.humidity'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) END) END AS humidity,
-       CASE WHEN p.sid IS NOT NULL AND p.reason IS NULL THEN (CASE WHEN isfinite(TRY_CAST(regexp_extract(json_extract_string(p.b, '$.vibration'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE)) THEN TRY_CAST(regexp_extract(json_extract_string(p.b, '$.vibration'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) END) END AS vibration,
-       CASE WHEN p.sid IS NOT NULL AND p.reason IS NULL THEN (CASE WHEN isfinite(TRY_CAST(regexp_extract(json_extract_string(p.b, '$.latitude'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE)) THEN TRY_CAST(regexp_extract(json_extract_string(p.b, '$.latitude'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) END) END AS latitude,
-       CASE WHEN p.sid IS NOT NULL AND p.reason IS NULL THEN (CASE WHEN isfinite(TRY_CAST(regexp_extract(json_extract_string(p.b, '$.longitude'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE)) THEN TRY_CAST(regexp_extract(json_extract_string(p.b, '$.longitude'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) END) END AS longitude
+       (CASE WHEN isfinite(TRY_CAST(regexp_extract(json_extract_string(p.b, '$.temperature'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE)) THEN TRY_CAST(regexp_extract(json_extract_string(p.b, '$.temperature'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) END) AS temperature,
+       (CASE WHEN isfinite(TRY_CAST(regexp_extract(json_extract_string(p.b, '$.humidity'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE)) THEN TRY_CAST(regexp_extract(json_extract_string(p.b, '$.humidity'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) END) AS humidity,
+       (CASE WHEN isfinite(TRY_CAST(regexp_extract(json_extract_string(p.b, '$.vibration'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE)) THEN TRY_CAST(regexp_extract(json_extract_string(p.b, '$.vibration'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) END) AS vibration,
+       (CASE WHEN isfinite(TRY_CAST(regexp_extract(json_extract_string(p.b, '$.latitude'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE)) THEN TRY_CAST(regexp_extract(json_extract_string(p.b, '$.latitude'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) END) AS latitude,
+       (CASE WHEN isfinite(TRY_CAST(regexp_extract(json_extract_string(p.b, '$.longitude'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE)) THEN TRY_CAST(regexp_extract(json_extract_string(p.b, '$.longitude'), '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1) AS DOUBLE) END) AS longitude
 FROM placed p
