@@ -13,4 +13,3 @@ Sub-packages:
 * ``streaming``  Structured Streaming versions of ingest, alerting and liveness.
 """
 
-__all__ = ["schemas"]

@@ -19,16 +19,6 @@ NUMBER_TEXT = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$"
 INF = float("inf")
 
 
-def parse_json(text: Column) -> Column:
-    """VARIANT of the text, null when it is not valid JSON."""
-    return F.try_parse_json(text)
-
-
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` parsed and its top level is an object."""
-    return parsed.isNotNull() & text.rlike(r"^\s*\{")
-
-
 def field(parsed: Column, key: str) -> Column:
     """The VARIANT under a top-level key (null when absent)."""
     return F.variant_get(parsed, f"$.{key}", "variant")

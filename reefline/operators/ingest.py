@@ -21,6 +21,7 @@ from reefline.functions.text import non_empty, utc_date
 from reefline.operators import rules
 from reefline.sources.messages import MEASURES, decode_broker_messages, decode_device_messages
 
+# Reject reasons in the order they are checked; the first that applies is reported.
 REASON_ORDER = ("bad_json", "missing_imei", "missing_credential", "unknown_device", "bad_secret",
                 "no_session", "bad_time")
 
@@ -129,15 +130,6 @@ def resolve_sessions(telemetry: DataFrame, sessions: DataFrame, id_base: DataFra
                       "opened_by", "session_trip_id", F.col("session_reason").alias("reason"))
 
 
-def opened_session_rows(attached: DataFrame) -> DataFrame:
-    """monitoring_sessions rows for sessions opened by a batch (ACTIVE, started on arrival)."""
-    opened = attached.where(F.col("session_outcome") == "opened")
-    return opened.select(F.col("monitoring_session_id").alias("id"), F.col("imei").alias("device_id"),
-                         F.col("session_trip_id").alias("trip_id"), F.col("received_at").alias("start_time"),
-                         F.lit(None).cast("timestamp").alias("end_time"),
-                         F.col("received_at").alias("created_at"), F.lit("ACTIVE").alias("status"))
-
-
 def append_telemetry(batch: DataFrame, sessions: DataFrame) -> DataFrame:
     """Readings checked against existing sessions (any status); one row per input row."""
     known = sessions.select(F.col("id").alias("_sid")).distinct()

@@ -5,7 +5,6 @@ Device secrets and IMEIs below are made up for the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from reefline.operators import ingest, rules
 from reefline.sources.messages import decode_device_messages

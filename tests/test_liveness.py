@@ -7,7 +7,7 @@ import random
 
 from reefline.operators import liveness as L
 
-from .tables import T0, at, table
+from .tables import T0, table
 
 AS_OF = T0 + dt.timedelta(hours=1)
 
