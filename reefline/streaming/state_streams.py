@@ -28,7 +28,7 @@ from reefline.streaming.common import drain, read_table_stream, run_folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SILENCE_SCHEMA = ("device_id long, last_contact timestamp, offline_at timestamp, "
-                  "recovered_at timestamp, kind string")
+                  "recovered_at timestamp, kind string, alert boolean")
 LIVENESS_STATE = "last_us long, open_emitted boolean"
 
 
@@ -38,19 +38,23 @@ def _silence_rows(device_id, rows):
                              "last_contact": pd.Series([], dtype="datetime64[us, UTC]"),
                              "offline_at": pd.Series([], dtype="datetime64[us, UTC]"),
                              "recovered_at": pd.Series([], dtype="datetime64[us, UTC]"),
-                             "kind": pd.Series([], dtype="object")})
-    frame = pd.DataFrame(rows, columns=["last_us", "offline_us", "recovered_us", "kind"])
+                             "kind": pd.Series([], dtype="object"),
+                             "alert": pd.Series([], dtype="bool")})
+    frame = pd.DataFrame(rows, columns=["last_us", "offline_us", "recovered_us", "kind", "alert"])
     out = pd.DataFrame({"device_id": pd.Series([int(device_id)] * len(frame), dtype="int64")})
     for src, dst in (("last_us", "last_contact"), ("offline_us", "offline_at"), ("recovered_us", "recovered_at")):
         out[dst] = pd.to_datetime(frame[src], unit="us", utc=True)
     out["kind"] = frame["kind"].values
+    out["alert"] = frame["alert"].astype(bool).values
     return out
 
 
 def liveness_state_fn(seconds: float):
     """State function: emits a ``closed`` row per gap longer than ``seconds``, an ``open``
     row when the event-time clock passes a device's deadline, and a ``last`` row with the
-    device's newest contact of the micro-batch."""
+    device's newest contact of the micro-batch. ``alert`` is true on the row that first
+    reports a silence (its ``open`` row, or its ``closed`` row when no timeout came
+    first), so each silence raises exactly one DISCONNECTION alert."""
     limit = int(round(seconds * 1_000_000))
 
     def fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -59,7 +63,7 @@ def liveness_state_fn(seconds: float):
         rows = []
         if state.hasTimedOut:
             if last is not None and not emitted:
-                rows.append((last, last + limit, None, "open"))
+                rows.append((last, last + limit, None, "open", True))
             state.update((last, True))
             yield _silence_rows(device_id, rows)
             return
@@ -71,18 +75,18 @@ def liveness_state_fn(seconds: float):
             if last is not None and t <= last:
                 continue
             if last is not None and t - last > limit:
-                rows.append((last, last + limit, t, "closed"))
-                emitted = False
+                rows.append((last, last + limit, t, "closed", not emitted))
+            emitted = False
             last = t
         if last is None:
             yield _silence_rows(device_id, rows)
             return
-        rows.append((last, last + limit, None, "last"))
+        rows.append((last, last + limit, None, "last", False))
         deadline_ms = (last + limit) // 1000 + 1
         watermark = state.getCurrentWatermarkMs()
         if watermark > 0 and deadline_ms <= watermark:
             if not emitted:
-                rows.append((last, last + limit, None, "open"))
+                rows.append((last, last + limit, None, "open", True))
             emitted = True
             state.update((last, emitted))
         else:
@@ -108,6 +112,7 @@ def final_silences(raw: DataFrame, seconds: float) -> DataFrame:
     taken to be the newest contact of all devices plus ``seconds`` plus one
     microsecond, as when time has advanced past every deadline.
     """
+    raw = raw.drop("alert")
     closed = raw.where(F.col("kind") == "closed").select("device_id", "last_contact", "offline_at", "recovered_at")
     opened = (raw.where(F.col("kind") == "open").select("device_id", "last_contact", "offline_at", "recovered_at")
               .join(closed.select("device_id", "last_contact"), ["device_id", "last_contact"], "left_anti"))
@@ -121,10 +126,11 @@ def final_silences(raw: DataFrame, seconds: float) -> DataFrame:
     return closed.unionByName(opened.dropDuplicates(["device_id", "last_contact"])).unionByName(trailing)
 
 
-def disconnection_alerts(silences: DataFrame) -> DataFrame:
-    """One DISCONNECTION alert per silence, raised at its offline time."""
-    return silences.select("device_id", "last_contact", F.lit("DISCONNECTION").alias("alert_type"),
-                           F.lit("OPEN").alias("alert_status"), F.col("offline_at").alias("created_at"))
+def disconnection_alerts(raw: DataFrame) -> DataFrame:
+    """One OPEN DISCONNECTION alert per silence reported by the liveness stream, raised at
+    its offline time and keyed by (device, last contact)."""
+    return raw.where("alert").select("device_id", "last_contact", F.lit("DISCONNECTION").alias("alert_type"),
+                                     F.lit("OPEN").alias("alert_status"), F.col("offline_at").alias("created_at"))
 
 
 def start_device_liveness_stream(spark: SparkSession, source_folder: str, location: str, out: str,
@@ -149,6 +155,12 @@ def device_liveness_stream(spark: SparkSession, location: str, seconds: float =
     return final_silences(spark.read.parquet(f"{run}/silences"), seconds)
 
 
+def liveness_outputs(spark: SparkSession, out: str, seconds: float = 90) -> tuple[DataFrame, DataFrame]:
+    """(silences, alerts) from the Parquet folder a liveness stream writes to."""
+    raw = spark.read.parquet(out)
+    return final_silences(raw, seconds), disconnection_alerts(raw)
+
+
 ALERT_EVENT_SCHEMA = ("telemetry_id long, delivery_order_id long, alert_type string, inserted_at timestamp, "
                       "description string")
 ARMED_STATE = "armed boolean"

@@ -81,3 +81,19 @@ def test_threshold_stream_equals_replay(spark, small, split_source):
                                       rules.flatten_delivery_orders(t.delivery_orders))
     want = rules.replay_threshold_alerts(viol, rules.release_keys(t.alerts, t.record_changes), rules.open_alerts(t.alerts))
     assert_same(got, want)
+
+
+def test_liveness_stream_restart_and_one_alert_per_silence(spark, small, split_source, tmp_path):
+    out, ck = str(tmp_path / "silences"), str(tmp_path / "ck")
+    first = state_streams.start_device_liveness_stream(spark, split_source, small, out, ck, max_files=1)
+    first.processAllAvailable()
+    first.stop()
+    drain(state_streams.start_device_liveness_stream(spark, split_source, small, out, ck, max_files=1))
+    silences, alerts = state_streams.liveness_outputs(spark, out)
+    latest = Tables(spark, small).device_messages.agg(F.max("received_at")).first()[0]
+    as_of = latest.replace(tzinfo=dt.timezone.utc) + dt.timedelta(seconds=90, microseconds=1)
+    assert_same(silences, batch_liveness.outage_history(spark, small, as_of=as_of))
+    keys = alerts.select("device_id", "last_contact")
+    assert keys.count() == keys.distinct().count()
+    closed_or_open = silences.where("recovered_at is not null or last_contact is not null")
+    assert keys.join(closed_or_open, ["device_id", "last_contact"], "left_anti").count() == 0
