@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefline.functions.ids import next_ids, table_max
+from reefline.functions.skew import salted_join
 from reefline.functions.text import non_empty, utc_date
 from reefline.operators import rules
 from reefline.sources.messages import MEASURES, decode_broker_messages, decode_device_messages
@@ -37,7 +38,7 @@ def with_credentials(decoded: DataFrame, devices: DataFrame) -> DataFrame:
     """
     reg = devices.select(F.col("id").alias("device_id"), F.col("imei").alias("_imei"),
                          F.col("device_secret").alias("_stored"))
-    j = decoded.join(reg, decoded.imei == reg._imei, "left")
+    j = salted_join(decoded, reg, F.col("imei"), "_imei")
     checked = F.col("imei").isNotNull() & (F.col("reason").isNull() | ~F.col("reason").isin("bad_json", "missing_imei"))
     reason = (F.when(~checked, F.lit(None))
               .when(non_empty(F.col("secret")).isNull(), F.lit("missing_credential"))
@@ -99,13 +100,13 @@ def attach_sessions(messages: DataFrame, sessions: DataFrame, eligible: Column,
     """
     active = active_session_per_device(sessions).select(
         F.col("device_id").alias("_dev"), F.col("session_id").alias("_sid"), F.col("trip_id").alias("_strip"))
-    j = messages.withColumn("_eligible", eligible).join(active, F.col("imei") == F.col("_dev"), "left")
+    j = salted_join(messages.withColumn("_eligible", eligible), active, F.col("imei"), "_dev")
     openers = (j.where(F.col("_eligible") & F.col("_sid").isNull() & F.col("trip_id").isNotNull())
                .groupBy("imei")
                .agg(F.min_by(F.struct(F.col("seq").alias("opened_by"), F.col("trip_id").alias("_otrip")),
                              F.col("seq")).alias("o"))
                .select(F.col("imei").alias("_oimei"), "o.*"))
-    k = j.join(openers, F.col("imei") == F.col("_oimei"), "left")
+    k = salted_join(j, openers, F.col("imei"), "_oimei")
     base = table_max(sessions if id_base is None else id_base)
     new_id = next_ids(base, F.col("opened_by"))
     outcome = (F.when(~F.col("_eligible"), F.lit(None))
@@ -152,9 +153,9 @@ def broker_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFrame)
     by_imei = active.select(F.col("device_id").alias("_k1"), F.col("session_id").alias("_s1"))
     by_id = active.select(F.col("device_id").alias("_k2"), F.col("session_id").alias("_s2"))
     reg = devices.select(F.col("imei").alias("_dimei"), F.col("id").cast("string").alias("_did"))
-    j = (decoded.join(by_imei, decoded.imei == by_imei._k1, "left")
-         .join(reg, decoded.imei == reg._dimei, "left")
-         .join(by_id, F.col("_did") == by_id._k2, "left"))
+    j = salted_join(decoded, by_imei, F.col("imei"), "_k1")
+    j = salted_join(j, reg, F.col("imei"), "_dimei")
+    j = salted_join(j, by_id, F.col("_did"), "_k2")
     session = F.coalesce(F.col("_s1"), F.col("_s2"))
     reason = F.coalesce(F.col("reason"), F.when(session.isNull(), F.lit("no_session")))
     stored = reason.isNull()
@@ -187,7 +188,8 @@ def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFram
 
     Each envelope is decoded once and its row flows through every step; the
     other inputs (devices, per-IMEI sessions, per-trip limits, open-alert keys)
-    are small and joined to it. Alerts raised by earlier messages of the batch
+    are small and joined to it; joins on the IMEI are salted so one busy device
+    does not land in a single task. Alerts raised by earlier messages of the batch
     mute later violations of the same (stop, type), exactly as if messages were
     handled one at a time in ``seq`` order. New ids are computed above the
     highest ids of ``session_id_base`` / ``alert_id_base`` (default: the given
