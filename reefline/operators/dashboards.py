@@ -88,20 +88,23 @@ def alert_dashboard(alerts: DataFrame, stops: DataFrame, trips: DataFrame, vehic
                     sessions: DataFrame, telemetry: DataFrame, trip_id: int | None = None,
                     limit: int = 200) -> DataFrame:
     """Newest alert rows, one per session of the alert's trip, with its latest reading."""
-    s = stops.select(F.col("id").alias("_stop"), F.col("trip_id").alias("_trip"),
-                     decode_location(F.col("location"))["address"].alias("_address"))
-    a = alerts.join(s, alerts.delivery_order_id == s._stop, "left")
-    if trip_id is not None:
-        a = a.where(F.col("_trip") == F.lit(trip_id))
-    a = a.orderBy(F.col("id").desc()).limit(limit)
+    s = stops.select(F.col("id").alias("_stop"), F.col("trip_id").alias("_trip"), F.col("location").alias("_loc"))
+    if trip_id is None:
+        # Every alert gives at least one row, so the newest rows come from the newest alerts.
+        a = alerts.orderBy(F.col("id").desc()).limit(limit).join(s, F.col("delivery_order_id") == F.col("_stop"), "left")
+    else:
+        s = s.where(F.col("_trip") == F.lit(trip_id))
+        a = alerts.join(s, F.col("delivery_order_id") == F.col("_stop"), "inner").orderBy(F.col("id").desc()).limit(limit)
+    a = a.withColumn("_address", decode_location(F.col("_loc"))["address"]).drop("_loc")
     t = trips.select(F.col("id").alias("_tid"), F.col("device_id").alias("_tdev"), F.col("vehicle_id").alias("_tveh"))
     v = vehicles.select(F.col("id").alias("_vid"), F.col("plate").alias("_plate"))
     sess = sessions.select(F.col("id").alias("session_id"), F.col("trip_id").alias("_strip"))
     j = (a.join(t, F.col("_trip") == F.col("_tid"), "left")
          .join(v, F.col("_tveh") == F.col("_vid"), "left")
          .join(sess, F.col("_tid").cast("string") == F.col("_strip"), "left"))
-    needed = j.select(F.col("session_id").alias("monitoring_session_id")).where("monitoring_session_id is not null")
-    latest = latest_reading(telemetry.join(needed, "monitoring_session_id", "left_semi"))
+    # Reduce readings to one row per session with a map-side partial aggregate, then join the
+    # few dashboard rows to it; readings themselves are never shuffled.
+    latest = latest_reading(telemetry)
     latest = latest.select(F.col("monitoring_session_id").alias("_lsid"), F.col("temperature").alias("_value"),
                            F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
     k = j.join(latest, F.col("session_id") == F.col("_lsid"), "left")
