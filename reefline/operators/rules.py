@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefline.functions.ids import next_ids, table_max
+from reefline.functions.skew import salted_join
 from reefline.functions.jsonvals import integer_text_key, limits_of, location_of, parsed_object
 from reefline.functions.text import float_as_decimal_double, non_empty, plain_number
 from reefline.schemas import DEFAULT_LIMITS
@@ -128,11 +129,14 @@ def threshold_violations(telemetry: DataFrame, sessions: DataFrame, flat_stops:
                          defaults: dict[str, float] | None = None) -> DataFrame:
     """Every breach of every stored reading against its trip's effective limits.
 
-    The fact table is joined once, to a per-session limits table; a reading
-    whose session is unknown has no limits and is not judged.
+    The fact table is joined once, to a per-session limits table, with the
+    session key salted because one device's sessions can hold a large share of
+    all readings; a reading whose session is unknown has no limits and is not
+    judged.
     """
-    limits = session_limits(sessions, flat_stops, defaults)
-    readings = stored_readings(telemetry).join(limits, "monitoring_session_id", "inner")
+    limits = session_limits(sessions, flat_stops, defaults).withColumnRenamed("monitoring_session_id", "_sid")
+    readings = salted_join(stored_readings(telemetry), limits, F.col("monitoring_session_id"), "_sid",
+                           how="inner", salt_from="telemetry_id").drop("_sid")
     out = violations_of(readings.drop("trip_key"))
     return out.select("telemetry_id", "monitoring_session_id", "delivery_order_id", "alert_type",
                       "measure", "limit_value", "description", "inserted_at")
