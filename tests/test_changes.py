@@ -1,4 +1,7 @@
-"""Bulk record changes: last-wins folds, sticky times, links, purge and code backfill."""
+"""Bulk record changes: last-wins folds, sticky times, links, purge and code backfill.
+
+Change requests, IMEIs and salts below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Column expressions: numbers as text, lenient JSON numbers, calendar helpers."""
+"""Column expressions: numbers as text, lenient JSON numbers, calendar helpers.
+
+The malformed JSON texts below are made up for the tests.
+"""
 
 from __future__ import annotations
 

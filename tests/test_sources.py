@@ -1,4 +1,7 @@
-"""Typed loading, schema checks, JSON export and creation-request validation."""
+"""Typed loading, schema checks, JSON export and creation-request validation.
+
+Requests, IMEIs and the malformed payload below are made up for the tests.
+"""
 
 from __future__ import annotations
 
