@@ -98,8 +98,12 @@ def liveness_state_fn(seconds: float):
 
 
 def authenticated_contacts(messages: DataFrame, devices: DataFrame) -> DataFrame:
-    """Device id and arrival time of every authenticated HTTP envelope (stream or batch)."""
-    decoded = decode_device_messages(messages.where(F.col("source") == "http"))
+    """Device id and arrival time of every authenticated HTTP envelope (stream or batch).
+
+    Envelope copies are kept: a repeated arrival time changes no gap, and on a
+    stream removing them would keep every envelope in state.
+    """
+    decoded = decode_device_messages(messages.where(F.col("source") == "http"), deduplicate=False)
     auth = ingest.authenticate_messages(decoded, devices)
     return auth.where("accepted").select("device_id", "received_at")
 
