@@ -143,7 +143,10 @@ def start_device_liveness_stream(spark: SparkSession, source_folder: str, locati
     """Start watching envelope files for contacts; silences go to ``out`` as Parquet."""
     t = Tables(spark, location)
     stream = read_table_stream(spark, source_folder, "device_messages", max_files)
-    contacts = authenticated_contacts(stream, t.devices).withWatermark("received_at", lateness)
+    # Copies of an envelope share seq and arrival time, so dropping them within the watermark
+    # keeps dedup state bounded by the allowed lateness.
+    unique = stream.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["seq"])
+    contacts = authenticated_contacts(unique, t.devices)
     rows = contacts.groupBy("device_id").applyInPandasWithState(
         liveness_state_fn(seconds), SILENCE_SCHEMA, LIVENESS_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return (rows.writeStream.format("parquet").option("path", out)
