@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reefline.llm import token_file
+from reefline.llm import packing, token_file
 from reefline.llm.staging import new_folder
 
 
@@ -25,3 +25,9 @@ def write_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     token_file.write_token_file(spark.read.parquet(f"{folder}/documents.parquet"), path,
                                 tokenizer_path("word_bpe_49k.json"), end_id=2)
     return token_file.read_token_index(spark, path)
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place all documents in sequences of 2,048 ids."""
+    return packing.pack_documents(spark.read.parquet(f"{folder}/documents.parquet"),
+                                  tokenizer_path("byte_bpe_50k.json"))
