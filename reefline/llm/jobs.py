@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reefline.llm import packing, token_file
+from reefline.llm import near_duplicates, packing, token_file
 from reefline.llm.staging import new_folder
 
 
@@ -31,3 +32,9 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place all documents in sequences of 2,048 ids."""
     return packing.pack_documents(spark.read.parquet(f"{folder}/documents.parquet"),
                                   tokenizer_path("byte_bpe_50k.json"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near copies that it belongs to."""
+    found = near_duplicates.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+    return found.select(F.col("id").alias("doc_id"), "fingerprint", "component_id", "representative")
