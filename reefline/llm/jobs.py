@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reefline.llm import near_duplicates, packing, token_file
+from reefline.llm import decontamination, near_duplicates, packing, token_file
 from reefline.llm.staging import new_folder
 
 
@@ -38,3 +38,10 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to."""
     found = near_duplicates.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
     return found.select(F.col("id").alias("doc_id"), "fingerprint", "component_id", "representative")
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each part of a document that comes from a benchmark item."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    parts = decontamination.leaked_parts(F.col("text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return docs.select("doc_id", parts.alias("leaks")).select("doc_id", F.inline("leaks"))
