@@ -158,7 +158,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, id
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "fingerprints")
     first = F.struct(F.col("id").isNull().alias("none"), "id", "row")
     prints = staged(rows.groupBy("fingerprint").agg(F.min(first).alias("first")), "prints")
-    roots = connected_components(near_links(prints, radius))
+    roots = connected_components(staged(near_links(prints, radius), "links"))
     groups = prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     leaders = groups.groupBy("root").agg(F.min("first").alias("leader"))
