@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reefline.llm import decontamination, near_duplicates, packing, token_file
+from reefline.llm import decontamination, near_duplicates, packing, quality_rules, token_file
 from reefline.llm.staging import new_folder
 
 
@@ -45,3 +45,9 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     parts = decontamination.leaked_parts(F.col("text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
     return docs.select("doc_id", parts.alias("leaks")).select("doc_id", F.inline("leaks"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality metrics of every document and whether it is kept."""
+    found = quality_rules.quality_verdicts(spark.read.parquet(f"{folder}/documents.parquet"))
+    return found.drop("carried").withColumnRenamed("id", "doc_id")
