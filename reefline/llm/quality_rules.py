@@ -97,14 +97,14 @@ def host_verdicts(checked: DataFrame) -> DataFrame:
     """
     n, rate = F.col("n"), F.col("k") / F.col("n")
     hosts = checked.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("k"))
-    total = hosts.agg(F.struct(
-        F.count(F.lit(1)).alias("hosts"), F.sum("n").alias("n"), F.sum(n * n / F.lit(1.0)).alias("squares"),
-        (F.sum("k") / F.sum("n")).alias("mean"), F.sum(n * rate * rate).alias("rates")).alias("all")).scalar()
-    mean = total["mean"]
-    spread = (total["rates"] - total["n"] * mean * mean) / F.greatest(mean * (1 - mean), F.lit(1e-12))
-    others = total["hosts"] - 1
-    alike = (spread - others) / F.greatest(total["n"] - total["squares"] / total["n"] - others, F.lit(1.0))
-    strength = 1 / F.greatest(F.lit(1e-6), F.least(alike, F.lit(1.0))) - 1
+    total = hosts.agg(F.count(F.lit(1)).alias("hosts"), F.sum("n").alias("n"), F.sum("k").alias("k"),
+                      F.sum(n * n / F.lit(1.0)).alias("squares"), F.sum(n * rate * rate).alias("rates")).first()
+    if not total["hosts"]:
+        return hosts.select("host", F.lit(0.0).alias("failure_rate"), F.lit(False).alias("failing"))
+    mean, others = total["k"] / total["n"], total["hosts"] - 1
+    beyond_chance = (total["rates"] - total["n"] * mean**2) / max(mean * (1 - mean), 1e-12) - others
+    alike = beyond_chance / max(total["n"] - total["squares"] / total["n"] - others, 1.0)
+    strength = 1 / min(max(alike, 1e-6), 1.0) - 1
     shrunk = (F.col("k") + mean * strength) / (n + strength)
     return hosts.select("host", shrunk.alias("failure_rate"), (shrunk > FAILING_HOST).alias("failing"))
 
