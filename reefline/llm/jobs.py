@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reefline.llm import decontamination, near_duplicates, packing, quality_rules, token_file
+from reefline.llm import decontamination, language_id, near_duplicates, packing, quality_rules, token_file
 from reefline.llm.staging import new_folder
 
 
@@ -51,3 +51,13 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality metrics of every document and whether it is kept."""
     found = quality_rules.quality_verdicts(spark.read.parquet(f"{folder}/documents.parquet"))
     return found.drop("carried").withColumnRenamed("id", "doc_id")
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them; the others are held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    known = docs.where(~held_out)
+    found = language_id.language_of(F.col("text"), known, tokenizer_path("piece_bpe_32k.model"))
+    return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
