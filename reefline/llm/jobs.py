@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reefline.llm import decontamination, language_id, near_duplicates, packing, quality_rules, token_file
+from reefline.llm import (
+    decontamination, language_id, near_duplicates, packing, quality_rules, token_counts, token_file)
 from reefline.llm.staging import new_folder
 
 
@@ -61,3 +62,10 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = language_id.language_of(F.col("text"), known, tokenizer_path("piece_bpe_32k.model"))
     return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of unigram tokens of every document."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return docs.select("doc_id", token_counts.token_count(
+        F.col("text"), tokenizer_path("piece_bpe_32k.model")).alias("n_tokens"))
