@@ -26,7 +26,7 @@ TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
                    "compliance with the License."),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -39,7 +39,7 @@ TEMPLATES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
-LEAST_COSINE = 0.75
+LEAST_COSINE = 0.8
 LICENSE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying|notice)(?:[.\-_][^/]*)?$"
 _WORD = r"[a-z0-9]+(?:\.[0-9]+)*"
 
@@ -59,7 +59,8 @@ class Weights:
             share = {word: n * self.rarity[word] / size for word, n in bag.items()}
             self.rows += [(name, number, word, value) for word, value in share.items()]
             rest = 1.0
-            for word in sorted(share, key=lambda word: share[word] * len(word), reverse=True):  # long words are rarer
+            # Long words and numbers first: short words are in every text.
+            for word in sorted(share, key=lambda word: (len(word) > 5 or "." in word, share[word]), reverse=True):
                 if rest < least**2:
                     break
                 self.telling.add(word)
@@ -102,15 +103,12 @@ def scan_licenses(files: DataFrame, id_col: str = "path", templates: tuple[tuple
     """
     weights = Weights(templates, least)
 
-    def telling(text: Column) -> Column:
-        found = [text.contains(word) for word in sorted(weights.telling)]
-        return F.greatest(*found, F.lit(False), F.lit(False))
-
+    pattern = rf"\b(?:{'|'.join(map(re.escape, sorted(weights.telling)))})\b"
     text = F.coalesce("text", F.lit(""))
     is_license = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
-    lines = F.filter(F.split(text, "\n"), lambda line: telling(F.lower(line)))
-    passages = F.when(telling(F.lower(text)), F.array_distinct(
-        F.concat(lines, F.when(is_license, F.array(text)).otherwise(F.array().cast("array<string>")))))
+    lines = F.array_distinct(F.filter(F.split(text, "\n"), lambda line: F.lower(line).rlike(pattern)))
+    passages = F.transform(F.array(lines), lambda found: F.when(
+        is_license & (F.size(found) > 0), F.array_union(found, F.array(text))).otherwise(found))[0]
     rows = staged(files.select(F.col(id_col).alias("id"), "path", is_license.alias("is_license"),
                                passages.alias("passages"), F.monotonically_increasing_id().alias("row")), "notices")
     notices = rows.select("row", F.explode("passages").alias("passage"))
