@@ -68,22 +68,22 @@ class Weights:
 
 
 def _match(passages: DataFrame, weights: Weights, least: float) -> DataFrame:
-    """``passage``, ``license`` and ``cosine`` of distinct passages that come near a template."""
+    """``key``, ``license`` and ``cosine`` of distinct passages (``key``, ``passage``) that come near a template."""
     spark = passages.sparkSession
-    words = passages.select("passage", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(_WORD), 0)).alias("word"))
-    counts = words.groupBy("passage", "word").agg(F.count(F.lit(1)).alias("n"))
+    words = passages.select("key", F.explode(F.regexp_extract_all(F.lower("passage"), F.lit(_WORD), 0)).alias("word"))
+    counts = words.groupBy("key", "word").agg(F.count(F.lit(1)).alias("n"))
     rarity = spark.createDataFrame(list(weights.rarity.items()), "word string, rarity double")
     weighed = counts.join(F.broadcast(rarity), "word", "left").select(
-        "passage", "word", (F.col("n") * F.coalesce("rarity", F.lit(weights.unknown))).alias("weight"))
-    vectors = weighed.groupBy("passage").agg(
+        "key", "word", (F.col("n") * F.coalesce("rarity", F.lit(weights.unknown))).alias("weight"))
+    vectors = weighed.groupBy("key").agg(
         F.sqrt(F.sum(F.col("weight") ** 2)).alias("size"),
         F.collect_list(F.when(F.col("word").isin(list(weights.rarity)), F.struct("word", "weight"))).alias("words"))
     templates = spark.createDataFrame(weights.rows, "license string, template int, word string, share double")
-    near = vectors.select("passage", "size", F.inline("words")).join(F.broadcast(templates), "word").groupBy(
-        "passage", "license", "template").agg((F.sum(F.col("weight") * F.col("share")) / F.first("size")).alias("cosine"))
+    near = vectors.select("key", "size", F.inline("words")).join(F.broadcast(templates), "word").groupBy(
+        "key", "license", "template").agg((F.sum(F.col("weight") * F.col("share")) / F.first("size")).alias("cosine"))
     best = F.max(F.struct("cosine", "license")).alias("best")
-    return near.where(F.col("cosine") >= least).groupBy("passage").agg(best).select(
-        "passage", F.col("best.license").alias("license"), F.col("best.cosine").alias("cosine"))
+    return near.where(F.col("cosine") >= least).groupBy("key").agg(best).select(
+        "key", F.col("best.license").alias("license"), F.col("best.cosine").alias("cosine"))
 
 
 def _folders_above(path: Column) -> Column:
@@ -111,9 +111,9 @@ def scan_licenses(files: DataFrame, id_col: str = "path", templates: tuple[tuple
         is_license & (F.size(found) > 0), F.array_union(found, F.array(text))).otherwise(found))[0]
     rows = staged(files.select(F.col(id_col).alias("id"), "path", is_license.alias("is_license"),
                                passages.alias("passages"), F.monotonically_increasing_id().alias("row")), "notices")
-    notices = rows.select("row", F.explode("passages").alias("passage"))
-    known = _match(notices.select("passage").distinct(), weights, least)
-    own = notices.join(known, "passage").groupBy("row").agg(F.max(F.struct("cosine", "license")).alias("own"))
+    notices = rows.select("row", F.explode("passages").alias("passage")).withColumn("key", F.unhex(F.md5("passage")))
+    distinct = notices.groupBy("key").agg(F.first("passage").alias("passage"))
+    own = notices.select("row", "key").join(_match(distinct, weights, least), "key").groupBy("row").agg(F.max(F.struct("cosine", "license")).alias("own"))
     named = staged(rows.drop("passages").join(own, "row", "left"), "licensed")
 
     folder = F.regexp_replace("path", "/?[^/]*$", "")
