@@ -62,11 +62,12 @@ def _merges_by_id(spec: dict) -> bool:
 
 
 class ByteLevelEncoder:
-    """Byte-level BPE."""
+    """Byte-level BPE. ``first`` keeps only so many pieces, the bytes and the earliest merges, and no special tokens."""
 
-    def __init__(self, spec: dict):
-        self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=_ranks(spec),
+    def __init__(self, spec: dict, first: int | None = None):
+        self.special = {} if first else {token["content"]: token["id"] for token in spec["added_tokens"]}
+        ranks = {piece: rank for piece, rank in _ranks(spec).items() if not first or rank < first}
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks,
                                           special_tokens=self.special)
 
     @staticmethod
@@ -138,12 +139,15 @@ class PlainEncoder:
 
 
 @functools.lru_cache(maxsize=4)
-def load_encoder(path: str):
-    """Encoder for a ``tokenizers`` file: takes UTF-8 texts, returns arrays of little-endian unsigned ids."""
+def load_encoder(path: str, first: int | None = None):
+    """Encoder for a ``tokenizers`` file: takes UTF-8 texts, returns arrays of little-endian unsigned ids.
+
+    ``first`` limits a byte-level file to its first pieces.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     if ByteLevelEncoder.reads(spec):
-        return ByteLevelEncoder(spec)
+        return ByteLevelEncoder(spec, first)
     tokenizer = Tokenizer.from_file(path)
     return WordEndEncoder(spec, tokenizer) if WordEndEncoder.reads(spec) else PlainEncoder(tokenizer)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefline.llm import (
-    decontamination, language_id, near_duplicates, packing, quality_rules, token_counts, token_file)
+    decontamination, language_id, language_model, near_duplicates, packing, quality_rules, token_counts, token_file)
 from reefline.llm.staging import new_folder
 
 
@@ -69,3 +69,12 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return docs.select("doc_id", token_counts.token_count(
         F.col("text"), tokenizer_path("piece_bpe_32k.model")).alias("n_tokens"))
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of nine tenths of them; the others are held out."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0, F.lit(False))
+    found = language_model.score_texts(docs.withColumn("numbered", F.struct("doc_id", held_out.alias("held_out"))),
+                                       ~held_out, tokenizer_path("byte_bpe_50k.json"), id_col="numbered")
+    return found.select("id.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
