@@ -12,12 +12,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FIRST_SEQ = 1 << 56  # time-based sequence numbers of messages lie above it, counted ids below
+
 
 def table_max(table: DataFrame, col: str = "id") -> Column:
     """Highest value of ``col`` (0 for an empty table) as a scalar subquery."""
     return table.agg(F.coalesce(F.max(col), F.lit(0)).cast("long")).scalar()
 
 
+def base_for_messages(table: DataFrame, order_key: Column, col: str = "id") -> Column:
+    """Highest id of ``table``; for a message's ``seq``, the highest not itself made from one.
+
+    ``seq`` grows with time, so ids made from it rise from batch to batch by
+    themselves. Adding it to an id that already holds one would soon leave the
+    range of a bigint.
+    """
+    counted = table_max(table.where(F.col(col) < FIRST_SEQ), col)
+    return F.when(order_key < FIRST_SEQ, table_max(table, col)).otherwise(counted)
+
+
 def next_ids(base: Column, order_key: Column, slots: int = 1, slot: Column | int = 0) -> Column:
     """``base + slots * order_key + slot + 1``: above ``base``, rising with the key."""
     slot_col = slot if isinstance(slot, Column) else F.lit(slot)

@@ -96,4 +96,4 @@ def limits_of(parsed: Column) -> Column:
 def integer_text_key(text: Column) -> Column:
     """bigint named by a text that is an integer (white space allowed), else null."""
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(trimmed.rlike(r"^[+-]?\d{1,18}$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(r"^[+-]?\d+$"), trimmed.try_cast("bigint"))

@@ -117,11 +117,12 @@ def push_outbox(notifications: DataFrame, device_tokens: DataFrame, title: str =
 
 def push_delivery_summary(notifications: DataFrame, outbox: DataFrame, receipts: DataFrame) -> DataFrame:
     """Delivered and total tokens per PUSH notification; ``skipped`` with zeros when there
-    was no recipient or token. A receipt with no error code counts as delivered."""
-    per = (outbox.join(receipts.select("notification_id", "token", "error_code"), ["notification_id", "token"], "left")
+    was no recipient or token. A receipt with no error code counts as delivered, a missing receipt does not."""
+    answers = receipts.select("notification_id", "token", F.col("error_code").isNull().alias("received"))
+    per = (outbox.join(answers, ["notification_id", "token"], "left")
            .groupBy("notification_id")
            .agg(F.count(F.lit(1)).alias("total"),
-                F.count_if(F.col("error_code").isNull()).alias("delivered")))
+                F.count_if("received").alias("delivered")))
     push = notifications.where(F.col("notification_channel") == "PUSH").select(F.col("id").alias("notification_id"))
     j = push.join(per, "notification_id", "left")
     return j.select("notification_id",

@@ -333,12 +333,12 @@ def _candidate_code(salt: str, attempt: Column) -> Column:
                                                   attempt.cast("string")), 256), 1, 12))
 
 
-def backfill_tracking_codes(trips: DataFrame, salt: str, max_attempts: int = 8) -> DataFrame:
+def backfill_tracking_codes(trips: DataFrame, salt: str) -> DataFrame:
     """Trips with no tracking code get a 12-digit upper-case hex code from a salted hash.
 
     The same salt and input give the same codes. A code that collides
     (case-insensitively) with a stored code or another new code is drawn
-    again with the next attempt number; the lowest id keeps a contested code.
+    again with the next attempt number until every trip has one; the lowest id keeps a contested code.
     Each attempt is one distributed join; with 48-bit codes a second attempt is
     almost never needed.
     """
@@ -346,7 +346,7 @@ def backfill_tracking_codes(trips: DataFrame, salt: str, max_attempts: int = 8)
     pending = trips.where(F.col("tracking_code").isNull()).select("id").withColumn("_attempt", F.lit(0))
     settled = None
     taken = stored
-    for _ in range(max_attempts):
+    while True:
         drawn = pending.withColumn("_code", _candidate_code(salt, F.col("_attempt")))
         clash_stored = drawn.join(taken, "_code", "left_semi").select("id")
         first_owner = drawn.groupBy("_code").agg(F.min("id").alias("_owner"))

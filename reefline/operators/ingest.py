@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reefline.functions.ids import next_ids, table_max
+from reefline.functions.ids import base_for_messages, next_ids
 from reefline.functions.skew import salted_join
 from reefline.functions.text import non_empty, utc_date
 from reefline.operators import rules
@@ -94,8 +94,8 @@ def attach_sessions(messages: DataFrame, sessions: DataFrame, eligible: Column,
     device's first eligible message naming a trip opens a session
     (``opened``), later ones join it (``joined``) and earlier ones are
     ``rejected`` with ``no_session``. New session ids are
-    ``max(id) + seq + 1``: above every existing id and in seq order, and the
-    same when a task is retried. Per-IMEI tables are small next to the
+    ``seq + 1`` above the highest id not made this way: above every existing id,
+    in seq order, and the same when a task is retried. Per-IMEI tables are small next to the
     messages, so the message rows are never shuffled for this step.
     """
     active = active_session_per_device(sessions).select(
@@ -107,7 +107,7 @@ def attach_sessions(messages: DataFrame, sessions: DataFrame, eligible: Column,
                              F.col("seq")).alias("o"))
                .select(F.col("imei").alias("_oimei"), "o.*"))
     k = salted_join(j, openers, F.col("imei"), "_oimei")
-    base = table_max(sessions if id_base is None else id_base)
+    base = base_for_messages(sessions if id_base is None else id_base, F.col("opened_by"))
     new_id = next_ids(base, F.col("opened_by"))
     outcome = (F.when(~F.col("_eligible"), F.lit(None))
                .when(F.col("_sid").isNotNull(), F.lit("existing"))
@@ -253,7 +253,7 @@ def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFram
         F.coalesce(F.col("_types"), F.array().cast("array<string>")).alias("alert_types"),
         "received_at")
 
-    readings_base = table_max(telemetry) if telemetry is not None else F.lit(0).cast("long")
+    readings_base = base_for_messages(telemetry, F.col("seq")) if telemetry is not None else F.lit(0).cast("long")
     readings = stored_rows.select(
         next_ids(readings_base, F.col("seq")).alias("id"), "monitoring_session_id",
         *[F.col(m).cast("float").alias(m) for m in MEASURES],

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reefline.functions.ids import next_ids, table_max
+from reefline.functions.ids import base_for_messages, next_ids
 from reefline.functions.skew import salted_join
 from reefline.functions.jsonvals import integer_text_key, limits_of, location_of, parsed_object
 from reefline.functions.text import float_as_decimal_double, non_empty, plain_number
@@ -177,10 +177,10 @@ def type_slot(alert_type: Column) -> Column:
 def raise_alerts(candidates: DataFrame, alerts: DataFrame, order_col: str = "telemetry_id") -> DataFrame:
     """New OPEN alerts (and incident text) for surviving violations.
 
-    Ids are ``max(alerts.id) + 4 * order + slot + 1``: above every existing id,
-    rising with arrival, and the same on a task retry.
+    Ids are ``4 * order + slot + 1`` above the highest id not made this way: above
+    every existing id, rising with arrival, and the same on a task retry.
     """
-    base = table_max(alerts)
+    base = base_for_messages(alerts, F.col(order_col))
     desc = non_empty(F.col("description"))
     return candidates.select(
         F.col(order_col),

@@ -87,9 +87,9 @@ def device_health_overview(spark: SparkSession, location: str, as_of=L.DEFAULT_A
     sessions = by_imei.unionByName(by_id).groupBy("device_id").agg(F.sum("_n").alias("active_sessions"))
     auth = _auth(t)
     contacts = (auth.where("accepted").groupBy("device_id")
-                .agg(F.count_distinct("seq").alias("contacts")))
+                .agg(F.count("seq").alias("contacts")))
     rejected = (auth.where(~F.col("accepted")).groupBy(F.col("imei").alias("_rimei"))
-                .agg(F.count_distinct("seq").alias("rejected")))
+                .agg(F.count("seq").alias("rejected")))
     outages = (L.outage_history(auth.where("accepted").select("device_id", "received_at"), as_of, seconds)
                .groupBy("device_id").agg(F.count(F.lit(1)).alias("outages")))
     j = (dev.select(F.col("id").alias("device_id"), "imei", "online")

@@ -59,6 +59,8 @@ def test_push_outbox_and_summary(spark):
     summary = {r.notification_id: (r.mode, r.delivered, r.total)
                for r in billing.push_delivery_summary(notes, outbox, receipts).collect()}
     assert summary == {1: ("delivered", 1, 2), 2: ("skipped", 0, 0), 4: ("skipped", 0, 0)}
+    unanswered = billing.push_delivery_summary(notes, outbox, receipts.limit(1)).where("notification_id = 1").first()
+    assert (unanswered.delivered, unanswered.total) == (1, 2)
 
 
 def test_prune_removes_token_for_every_user(spark):

@@ -43,8 +43,10 @@ def test_location_address_must_be_a_string(spark):
 
 
 def test_integer_text_key(spark):
-    df = spark.createDataFrame([(" 12 ",), ("abc",), ("7.0",), ("+3",), (None,)], "t string")
-    assert [r[0] for r in df.select(integer_text_key(F.col("t"))).collect()] == [12, None, None, 3, None]
+    df = spark.createDataFrame([(" 12 ",), ("abc",), ("7.0",), ("+3",), (None,), ("9" * 18 + "1",), ("1" * 19,), ("9" * 19,)],
+                               "t string")
+    assert [r[0] for r in df.select(integer_text_key(F.col("t"))).collect()] == [
+        12, None, None, 3, None, None, 1111111111111111111, None]
 
 
 def test_calendar_helpers_ignore_session_zone(spark):

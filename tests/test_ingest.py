@@ -6,6 +6,7 @@ Device secrets and IMEIs below are made up for the tests.
 from __future__ import annotations
 
 
+from reefline.functions.ids import FIRST_SEQ
 from reefline.operators import ingest, rules
 from reefline.sources.messages import decode_device_messages
 
@@ -128,3 +129,22 @@ def test_broker_matches_imei_then_numeric_id(spark):
     assert out[2].monitoring_session_id == 2
     assert (out[3].outcome, out[3].reason) == ("rejected", "no_session")
     assert out[4].reason == "bad_json"
+
+
+def test_ids_rise_over_many_batches_without_overflow(spark):
+    last, highest = 3 * FIRST_SEQ, 400
+    for batch in range(15):
+        alerts = spark.createDataFrame([(400,), (highest,)], "id long")
+        found = rules.raise_alerts(spark.createDataFrame([(last + batch * 1000, 5, "TEMPERATURE", "text")],
+                                                   "seq long, delivery_order_id long, alert_type string, description string"),
+                             alerts, order_col="seq").first().alert_id
+        assert found > highest
+        highest = found
+
+
+def test_times_and_trips_that_only_look_right(spark):
+    bodies = ['{"recordedAt": "12:30"}', '{"recordedAt": 2026}', '{"tripId": 1e3}', '{"tripId": 1.5}',
+              '{"recordedAt": "2026-01-02T03:04:05Z"}']
+    messages = table(spark, "device_messages", [msg(seq, body) for seq, body in enumerate(bodies)])
+    found = {row.seq: (row.reason, row.trip_id) for row in decode_device_messages(messages).collect()}
+    assert found == {0: ("bad_time", None), 1: ("bad_time", None), 2: (None, "1000"), 3: (None, None), 4: (None, None)}
