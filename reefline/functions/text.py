@@ -36,13 +36,15 @@ def plain_number(x: Column) -> Column:
     exponent forms are expanded exactly through a decimal of the same digits.
     """
     s = x.cast("string")
-    small = F.regexp_replace(F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", "")
+    exact = F.when(F.abs(x) < 1, s.try_cast("decimal(38,37)").cast("string")).otherwise(
+        s.try_cast("decimal(38,18)").cast("string"))
+    small = F.regexp_replace(F.regexp_replace(exact, r"0+$", ""), r"\.$", "")
     big = s.try_cast("decimal(38,0)").cast("string")
     return (F.when(x.isNull(), F.lit(None).cast("string"))
             .when(x == 0, F.lit("0"))
             .when(~s.contains("E"), F.regexp_replace(s, r"\.0$", ""))
             .when(F.abs(x) >= F.lit(1e20), F.coalesce(big, s))
-            .when(F.abs(x) >= F.lit(1e-18), F.coalesce(small, s))
+            .when(F.abs(x) >= F.lit(1e-20), F.coalesce(small, s))
             .otherwise(s))
 
 

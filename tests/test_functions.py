@@ -20,6 +20,13 @@ def test_plain_number(spark):
     assert got == ["8", "14.2", "10000000", "0.0001", "-0.5", "123456789.25", "0", "0", "2500000000000000000000", None]
 
 
+def test_plain_number_keeps_every_digit(spark):
+    values = {1.23456789012345e-05: "0.0000123456789012345", 1e-19: "0.0000000000000000001", 12345678.5: "12345678.5",
+              -2.5e-7: "-0.00000025"}
+    df = spark.createDataFrame([(value,) for value in values], "x double")
+    assert [row[0] for row in df.select(plain_number(F.col("x"))).collect()] == list(values.values())
+
+
 def test_lenient_numbers_in_json(spark):
     rows = [
         ('{"minTemperature": "1d", "maxTemperature": " 7.5 ", "minHumidity": true, "maxHumidity": 1e999,'
