@@ -118,15 +118,26 @@ def gradients(model: dict, inputs: np.ndarray, nexts: np.ndarray) -> dict[str, n
         "out": f["hidden"].T @ d_logits, "out_bias": d_logits.sum(axis=0)}
 
 
+def runs(blocks: int) -> np.ndarray:
+    """Where runs of ``BATCH_BLOCKS`` blocks and the one before them start, so that every block but the first is
+    predicted in one of them."""
+    last = max(0, blocks - BATCH_BLOCKS - 1)
+    return np.minimum(np.arange(0, max(1, blocks - 1), BATCH_BLOCKS), last)
+
+
 def train(model: dict, inputs: np.ndarray, nexts: np.ndarray, steps: int, rate: float = 3e-3,
           seed: int = 0) -> dict[str, np.ndarray]:
-    """``model`` after ``steps`` steps of Adam over runs of blocks from random places."""
+    """``model`` after ``steps`` steps of Adam, each over a run of blocks. All runs come once, in random order,
+    before any comes again."""
     model = {name: value.copy() for name, value in model.items()}
     mean, square = ({name: np.zeros_like(value) for name, value in model.items()} for _ in range(2))
-    rng, size = np.random.default_rng(seed), min(BATCH_BLOCKS + 1, len(inputs))
+    rng, starts = np.random.default_rng(seed), runs(len(inputs))
     for step in range(1, steps + 1):
-        start = int(rng.integers(0, len(inputs) - size + 1))
-        found = gradients(model, inputs[start:start + size], nexts[start:start + size])
+        turn = (step - 1) % len(starts)
+        if turn == 0:
+            starts = rng.permutation(starts)
+        some = slice(starts[turn], starts[turn] + BATCH_BLOCKS + 1)
+        found = gradients(model, inputs[some], nexts[some])
         for name, gradient in found.items():
             mean[name] += 0.1 * (gradient - mean[name])
             square[name] += 0.01 * (gradient**2 - square[name])

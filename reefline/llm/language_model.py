@@ -6,9 +6,9 @@ self-attention model, trained in numpy, predicts the class of the next unit, and
 counts say which unit of the class it is. The most frequent words and subwords are
 classes of their own; other words share a class with those that begin with the same subword.
 
-Counts come from all documents that the model may learn from. The attention weights come
-from a fixed share of them: tasks train on their parts from the same start, and the
-averages of their weights start the next round.
+Counts and attention weights come from all documents that the model may learn from. Each
+document trains the weights in one of several rounds: tasks train on their parts from the
+same start, and the averages of their weights start the next round.
 
 Each text also gets a plain word-frequency score, to compare with. Frequent words, of which
 there can only be so many, are looked up in the task; all others are joined by Spark.
@@ -38,7 +38,6 @@ GROUPS = 48
 SPELLED = 128
 CLASSES = 1 + TOP_WORDS + GROUPS + SPELLED  # the end of a text first
 ROUNDS = 3
-TRAINED_SHARE = 48  # one document of so many trains the weights in each round
 DOCS_PER_TASK = 1024
 PASSES = 2  # over the blocks of a task, in each round
 FREQUENT = 2.5e-7  # a word of at least this share is frequent: four million words at most
@@ -144,7 +143,7 @@ def _learn(batches: Iterator[pa.RecordBatch], units: Units, start: dict, seed: i
     texts = [text["kind"] for batch in batches for part in in_slices(batch, "text") for text in read(_split(part))]
     if texts:
         inputs, nexts = attention.to_blocks(texts, CLASSES)
-        steps = -(-PASSES * len(inputs) // attention.BATCH_BLOCKS)
+        steps = PASSES * len(attention.runs(len(inputs)))
         model = attention.train(start, inputs, nexts, steps, seed=seed)
         values = np.concatenate([model[name].ravel() for name in sorted(model)]).astype(np.float64)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values * len(texts)),
@@ -152,13 +151,13 @@ def _learn(batches: Iterator[pa.RecordBatch], units: Units, start: dict, seed: i
 
 
 def train_weights(docs: DataFrame, units: Units, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
-    """Attention weights learned from a fixed share of ``docs`` (``text``), a different one in each round."""
+    """Attention weights learned from all ``docs`` (``text``), each of them in one round."""
     model = attention.new_model(units.shares)
-    bucket = F.pmod(F.xxhash64("text", F.length("text")), F.lit(TRAINED_SHARE))
-    sample = staged(docs.where(bucket < rounds).select("text", bucket.alias("bucket")), "training")
-    tasks = max(1, round(sample.count() / rounds / DOCS_PER_TASK))
+    bucket = F.pmod(F.xxhash64("text", F.length("text")), F.lit(rounds))
+    parts = staged(docs.select("text", bucket.alias("bucket")), "training")
+    tasks = max(1, round(parts.count() / rounds / DOCS_PER_TASK))
     for number in range(rounds):
-        own = sample.where(F.col("bucket") == number).select("text").repartition(tasks, F.xxhash64("text"))
+        own = parts.where(F.col("bucket") == number).select("text").repartition(tasks, F.xxhash64("text"))
         found = own.mapInArrow(lambda batches, now=model, seed=number: _learn(batches, units, now, seed),
                                "place bigint, value double, n bigint").groupBy("place").agg(
             (F.sum("value") / F.sum("n")).alias("value")).orderBy("place").collect()  # a row per weight

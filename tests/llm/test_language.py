@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import math
 import random
 import re
+import uuid
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reefline.llm import attention
+from reefline.llm import attention, language_model
 from reefline.llm.language_id import language_of
 from reefline.llm.language_model import score_texts
 from tests.llm.samples import documents, odd_texts, tokenizer
@@ -67,6 +70,32 @@ def test_scoring_without_anything_to_learn_from(spark):
     assert all(row.n_known == row.train_tokens == 0 and -math.inf < row.score < 0 for row in got)
 
 
+def trained_on(spark, monkeypatch, folder, texts: list[str]) -> list[list[str]]:
+    """The texts that each task gets to train on, over all rounds."""
+    def note(batches, *_):
+        own = [text for batch in batches for text in batch.column("text").to_pylist()]
+        (folder / uuid.uuid4().hex).write_text(json.dumps(own))
+        return iter(())
+
+    monkeypatch.setattr(language_model, "_learn", note)
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    language_model.train_weights(docs, SimpleNamespace(shares=np.full(4, 0.25)))
+    return [json.loads(file.read_text()) for file in folder.iterdir()]
+
+
+def test_every_document_trains_the_weights_once(spark, monkeypatch, tmp_path):
+    texts = [text for _, text, _ in sentences(300)]
+    found = trained_on(spark, monkeypatch, tmp_path, texts)
+    assert sorted(text for own in found for text in own) == sorted(texts)
+
+
+@pytest.mark.parametrize("blocks", [1, 2, 128, 129, 130, 1000])
+def test_attention_trains_on_every_block(blocks):
+    starts = attention.runs(blocks)
+    seen = {block for start in starts.tolist() for block in range(start + 1, start + attention.BATCH_BLOCKS + 1)}
+    assert seen >= set(range(1, blocks)) and starts.min() == 0
+
+
 def test_attention_learns_an_order_and_sees_no_future():
     text = np.tile([0, 1, 2, 3], 200)
     inputs, nexts = attention.to_blocks([text], 4)
