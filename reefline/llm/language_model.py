@@ -39,6 +39,7 @@ SPELLED = 128
 CLASSES = 1 + TOP_WORDS + GROUPS + SPELLED  # the end of a text first
 ROUNDS = 3
 DOCS_PER_TASK = 1024
+UNITS_AT_ONCE = 1 << 22  # a task that has more trains on about so many after another
 PASSES = 2  # over the blocks of a task, in each round
 FREQUENT = 2.5e-7  # a word of at least this share is frequent: four million words at most
 LEAST_COUNT = 2
@@ -137,27 +138,44 @@ class Units:
         return read
 
 
+def _portions(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[list[np.ndarray]]:
+    """The classes of all texts, in lists of about ``UNITS_AT_ONCE`` units."""
+    read, texts, held = units.reader(), [], 0
+    for batch in batches:
+        for part in in_slices(batch, "text"):
+            texts += [text["kind"].copy() for text in read(_split(part))]
+            held += sum(map(len, texts[-part.num_rows:]))
+            if held >= UNITS_AT_ONCE:
+                yield texts
+                texts, held = [], 0
+    if texts:
+        yield texts
+
+
 def _learn(batches: Iterator[pa.RecordBatch], units: Units, start: dict, seed: int) -> Iterator[pa.RecordBatch]:
     """Weights trained on this task's documents, as rows of place and value; ``n`` weighs them by their number."""
-    read = units.reader()
-    texts = [text["kind"] for batch in batches for part in in_slices(batch, "text") for text in read(_split(part))]
-    if texts:
+    model, number = start, 0
+    for texts in _portions(batches, units):
         inputs, nexts = attention.to_blocks(texts, CLASSES)
         steps = PASSES * len(attention.runs(len(inputs)))
-        model = attention.train(start, inputs, nexts, steps, seed=seed)
+        model = attention.train(model, inputs, nexts, steps, seed=seed)
+        number += len(texts)
+    if number:
         values = np.concatenate([model[name].ravel() for name in sorted(model)]).astype(np.float64)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values * len(texts)),
-                                          pa.array(np.full(len(values), len(texts)))], names=["place", "value", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values * number),
+                                          pa.array(np.full(len(values), number))], names=["place", "value", "n"])
 
 
 def train_weights(docs: DataFrame, units: Units, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
-    """Attention weights learned from all ``docs`` (``text``), each of them in one round."""
+    """Attention weights learned from all ``docs`` (``text``), each of them in one round.
+
+    Rows are dealt out by a stored number of their own, so that copies of one text spread over all tasks.
+    """
     model = attention.new_model(units.shares)
-    bucket = F.pmod(F.xxhash64("text", F.length("text")), F.lit(rounds))
-    parts = staged(docs.select("text", bucket.alias("bucket")), "training")
+    parts = staged(docs.select("text", F.xxhash64(F.monotonically_increasing_id()).alias("salt")), "training")
     tasks = max(1, round(parts.count() / rounds / DOCS_PER_TASK))
     for number in range(rounds):
-        own = parts.where(F.col("bucket") == number).select("text").repartition(tasks, F.xxhash64("text"))
+        own = parts.where(F.pmod("salt", F.lit(rounds)) == number).repartition(tasks, "salt").select("text")
         found = own.mapInArrow(lambda batches, now=model, seed=number: _learn(batches, units, now, seed),
                                "place bigint, value double, n bigint").groupBy("place").agg(
             (F.sum("value") / F.sum("n")).alias("value")).orderBy("place").collect()  # a row per weight

@@ -11,6 +11,7 @@ from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,22 @@ def test_every_document_trains_the_weights_once(spark, monkeypatch, tmp_path):
     assert sorted(text for own in found for text in own) == sorted(texts)
 
 
+def test_copies_of_a_text_spread_over_the_training_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(language_model, "DOCS_PER_TASK", 50)
+    found = trained_on(spark, monkeypatch, tmp_path, ["the same text"] * 1200)
+    assert sum(map(len, found)) == 1200 and max(map(len, found)) < 120
+
+
+def test_a_task_trains_on_bounded_portions(monkeypatch):
+    monkeypatch.setattr(language_model, "UNITS_AT_ONCE", 1000)
+    none = np.zeros(0, np.int64)
+    units = language_model.Units.of(tokenizer("byte_bpe_50k.json"), none, none, none.astype(float),
+                                    np.ones(language_model.SUBWORDS), 0)
+    batch = pa.RecordBatch.from_arrays([pa.array(["a b c"] * 2000)], names=["text"])
+    portions = list(language_model._portions(iter([batch]), units))
+    assert sum(map(len, portions)) == 2000 and len(portions) > 2
+
+
 @pytest.mark.parametrize("blocks", [1, 2, 128, 129, 130, 1000])
 def test_attention_trains_on_every_block(blocks):
     starts = attention.runs(blocks)
