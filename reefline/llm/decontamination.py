@@ -25,9 +25,10 @@ from reefline.llm.words import utf8_texts
 
 Q = 8
 PASSAGE = 80
+WINDOWS = ((PASSAGE, PASSAGE // 2), (64, 16))  # sizes and steps; any 80 bytes hold a whole window of the second kind
 EDIT_SHARE = 0.1
 SHORTEST_ITEM = 24
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 SCAN = 1 << 20
 _SAME = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz     ")
 _GAP = b"\xff" * 16  # never part of UTF-8 text, and longer than any edit budget
@@ -61,14 +62,22 @@ class Passages:
     known: np.ndarray  # hash slots that hold a q-gram
 
 
+def _cuts(size: int) -> list[tuple[int, int]]:
+    """Start and end of each passage of an item of ``size`` bytes."""
+    if size < PASSAGE:
+        return [(0, size)]
+    return sorted({(start, start + length) for length, step in WINDOWS
+                   for start in (*range(0, size - length, step), size - length)})
+
+
 @functools.lru_cache(maxsize=2)
 def index_items(items: tuple[tuple[int, bytes], ...]) -> Passages:
     """Cut normalised items into passages and index their q-grams."""
     owners, texts = [], []
     for item, text in items:
-        for start in sorted({*range(0, max(1, len(text) - PASSAGE), PASSAGE // 2), max(0, len(text) - PASSAGE)}):
+        for start, end in _cuts(len(text)):
             owners.append(item)
-            texts.append(text[start:start + PASSAGE])
+            texts.append(text[start:end])
     lengths = np.array([len(text) for text in texts], np.int64)
     # Short items get a smaller budget, so that two q-grams at least must be shared.
     edits = np.minimum((EDIT_SHARE * lengths).astype(np.int64), (lengths - 1) // Q - 1)
@@ -111,7 +120,7 @@ def _regions(text: bytes, index: Passages) -> tuple[np.ndarray, np.ndarray]:
     counts = np.bincount(slot, minlength=1 << 21)
     most = counts + np.maximum(np.roll(counts, 1), np.roll(counts, -1))
     likely = most[slot] >= index.needed[passages]
-    keys = np.unique((passages[likely] << 47) + (band[likely] << 7) + offsets[likely]) >> 7
+    keys = np.unique((passages[likely] << 39) + (band[likely] << 7) + offsets[likely]) >> 7
     distinct, number = np.unique(keys, return_counts=True)
     pairs = np.union1d(distinct, distinct - 1)
     padded = np.append(number, 0)
@@ -122,9 +131,9 @@ def _regions(text: bytes, index: Passages) -> tuple[np.ndarray, np.ndarray]:
         found[found] = distinct[at[found]] == key[found]
         return padded[np.where(found, at, len(distinct))]
 
-    passages = pairs >> 40
+    passages = pairs >> 32
     enough = count(pairs) + count(pairs + 1) >= index.needed[passages] if len(pairs) else np.zeros(0, bool)
-    passages, band = passages[enough], (pairs & ((1 << 40) - 1))[enough]
+    passages, band = passages[enough], (pairs & ((1 << 32) - 1))[enough]
     return passages, band * (index.edits[passages] + 1) - PASSAGE
 
 
@@ -223,8 +232,9 @@ def leaked_parts(text: Column, benchmark: DataFrame, id_col: str = "item_id", te
     """The parts of ``text`` that come from ``benchmark``, as an array of ``item_id``, ``start``, ``end`` (in
     characters) and ``edits``; empty where there are none or the text is null.
 
-    A part is leaked if it holds a passage of 80 bytes of an item, or the whole of a shorter one, with at most a
-    tenth of it edited. Items of fewer than 24 bytes, and null ones, are no evidence of a leak. The benchmark goes
+    A part is leaked if it holds a passage of an item, or the whole of an item of fewer than 80 bytes, with at most a
+    tenth of it edited. Passages are 80 bytes from every 40th byte of an item and 64 bytes from every 16th, so any 80
+    bytes of an item are found, wherever they start, with up to six edits. Items of fewer than 24 bytes, and null ones, are no evidence of a leak. The benchmark goes
     to the tasks in blocks of ``block_bytes``, each with a pass over the text, so that its size has no limit.
     """
     found = [_leaks_of(block)(text) for block in _blocks(benchmark, id_col, text_col, block_bytes)]

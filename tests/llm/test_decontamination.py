@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from reefline.llm.decontamination import leaked_parts
+from reefline.llm.decontamination import find_leaks, index_items, leaked_parts
 from tests.llm.samples import documents, odd_texts, random_words
 
 
@@ -41,6 +41,22 @@ def test_exact_and_edited_items_are_found_and_others_left_alone(spark):
     assert not any(own for doc, own in found.items() if doc is None or doc < 100 or doc >= 300)
 
 
+def test_eighty_bytes_are_found_wherever_they_start(spark):
+    item = random_words(5, 60, distinct=3000)
+    parts = [(start, f"{random_words(start, 40)} {item[start:start + 80]} {random_words(start + 900, 40)}")
+             for start in range(len(item) - 79)]
+    found = leaks(spark, parts, [(1, item)])
+    assert len(found) > 200 and all(own == {1} for own in found.values())
+
+
+def test_the_last_of_many_passages_is_found():
+    letters = "".join(random.Random(4).choices("abcdefghijklmnopqrstuvwxyz ", k=1_000_000)).encode()
+    items = tuple((n, letters[n * 1000:n * 1000 + 1000]) for n in range(1000))
+    index = index_items(items)
+    assert len(index.texts) > 1 << 16
+    assert [[leak["item_id"] for leak in own] for own in find_leaks([items[999][1], b"nothing"], index)] == [[999], []]
+
+
 def test_no_benchmark_and_no_documents(spark):
     assert not any(leaks(spark, None, []).values())
     assert leaks(spark, [], [(1, random_words(1, 30))]) == {}
