@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefline.llm import (
-    decontamination, language_id, language_model, near_duplicates, packing, quality_rules, token_counts, token_file)
+    decontamination, language_id, language_model, lexical_search, near_duplicates, packing, quality_rules, token_counts,
+    token_file)
 from reefline.llm.staging import new_folder
 
 
@@ -78,3 +79,10 @@ def score_texts(spark: SparkSession, folder: str) -> DataFrame:
     found = language_model.score_texts(docs.withColumn("numbered", F.struct("doc_id", held_out.alias("held_out"))),
                                        ~held_out, tokenizer_path("byte_bpe_50k.json"), id_col="numbered")
     return found.select("id.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share the most telling terms with each benchmark item."""
+    found = lexical_search.search(spark.read.parquet(f"{folder}/documents.parquet"),
+                                  spark.read.parquet(f"{folder}/benchmark.parquet"), k=20)
+    return found.withColumnRenamed("id", "doc_id")
