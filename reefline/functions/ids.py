@@ -20,6 +20,11 @@ def table_max(table: DataFrame, col: str = "id") -> Column:
     return table.agg(F.coalesce(F.max(col), F.lit(0)).cast("long")).scalar()
 
 
+def counted_max(table: DataFrame, col: str = "id") -> Column:
+    """Highest value of ``col`` that was not made from a message's ``seq`` (0 if there is none)."""
+    return table_max(table.where(F.col(col) < FIRST_SEQ), col)
+
+
 def base_for_messages(table: DataFrame, order_key: Column, col: str = "id") -> Column:
     """Highest id of ``table``; for a message's ``seq``, the highest not itself made from one.
 
@@ -27,8 +32,7 @@ def base_for_messages(table: DataFrame, order_key: Column, col: str = "id") -> C
     themselves. Adding it to an id that already holds one would soon leave the
     range of a bigint.
     """
-    counted = table_max(table.where(F.col(col) < FIRST_SEQ), col)
-    return F.when(order_key < FIRST_SEQ, table_max(table, col)).otherwise(counted)
+    return F.when(order_key < FIRST_SEQ, table_max(table, col)).otherwise(counted_max(table, col))
 
 
 def next_ids(base: Column, order_key: Column, slots: int = 1, slot: Column | int = 0) -> Column:

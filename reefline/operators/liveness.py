@@ -12,11 +12,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reefline.functions.ids import next_ids, table_max
+from reefline.functions.ids import base_for_messages, counted_max, next_ids, table_max
 from reefline.functions.text import iso_instant_millis
 
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 MICROS = 1_000_000
+# Alert ids per device: how many jobs give them out, and the place of the stale sweep and of the outage job.
+SWEEP_IDS, OUTAGE_IDS = (2, 0), (2, 1)
 
 
 def offline_seconds(value: object) -> float:
@@ -69,10 +71,10 @@ def disconnection_sweep(devices: DataFrame, alerts: DataFrame | None = None, as_
     flag stops repeats, so a second sweep at the same ``as_of`` raises nothing.
     """
     stale = stale_devices(devices, as_of, seconds)
-    base = table_max(alerts) if alerts is not None else F.lit(0).cast("long")
+    base = counted_max(alerts) if alerts is not None else F.lit(0).cast("long")
     swept = stale.select(
         F.col("id").alias("device_id"), "imei",
-        next_ids(base, F.col("id")).alias("alert_id"),
+        next_ids(base, F.col("id"), *SWEEP_IDS).alias("alert_id"),
         F.lit("DISCONNECTION").alias("alert_type"), F.lit("OPEN").alias("alert_status"),
         offline_message(F.col("imei"), F.col("last_seen_at")).alias("description"),
         instant(as_of).alias("at"))
@@ -151,10 +153,10 @@ def open_disconnect_events(silent: DataFrame, as_of=DEFAULT_AS_OF, events: DataF
         ev_base = table_max(events)
     else:
         ev_base = F.lit(0).cast("long")
-    alert_base = table_max(alerts) if alerts is not None else F.lit(0).cast("long")
+    alert_base = counted_max(alerts) if alerts is not None else F.lit(0).cast("long")
     return candidates.select(
         next_ids(ev_base, F.col("device_id")).alias("id"), "device_id",
-        next_ids(alert_base, F.col("device_id")).alias("alert_id"),
+        next_ids(alert_base, F.col("device_id"), *OUTAGE_IDS).alias("alert_id"),
         instant(as_of).alias("detected_at"), F.lit(None).cast("timestamp").alias("resolved_at"),
         F.lit("OTHER").alias("alert_type"), F.lit("OPEN").alias("alert_status"))
 
@@ -166,3 +168,49 @@ def resolve_disconnect_events(events: DataFrame, devices: DataFrame, as_of=DEFAU
     fix = F.col("resolved_at").isNull() & F.col("_on").isNotNull()
     return j.select(*[F.when(fix, instant(as_of)).otherwise(F.col("resolved_at")).alias("resolved_at")
                       if c == "resolved_at" else F.col(c) for c in events.columns])
+
+
+def presence(contacts: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """Stretches of contact without a gap of more than ``limit`` microseconds, per device and ``keys``.
+
+    ``contacts`` has ``device_id``, ``start``, ``end`` (microseconds; equal for a single contact) and ``seq`` of the
+    message at the end, and may itself hold stretches: merging them with new contacts gives the same as merging all
+    contacts at once, in whatever order they come.
+    """
+    by = ("device_id", *keys)
+    order = Window.partitionBy(*by).orderBy("start", "end", "seq")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(reached.isNull() | (F.col("start") - reached > F.lit(limit)), 1).otherwise(0)
+    numbered = contacts.withColumn("_begins", begins).withColumn("_stretch", F.sum("_begins").over(order))
+    last = F.max(F.struct("end", (-F.col("seq")).alias("seq")))
+    return numbered.groupBy(*by, "_stretch").agg(F.min("start").alias("start"), last.alias("_last")).select(
+        *by, "start", F.col("_last.end").alias("end"), (-F.col("_last.seq")).alias("seq"))
+
+
+def silences(stretches: DataFrame, seconds: float = 90, as_of: Column | None = None) -> DataFrame:
+    """Each gap between a device's stretches of contact, and the silence after its last one.
+
+    The last silence counts if ``as_of`` is more than ``seconds`` after it began, or always where no time is given.
+    ``seq`` is that of the last message before the silence.
+    """
+    limit = int(round(seconds * MICROS))
+    following = F.lead("start").over(Window.partitionBy("device_id").orderBy("start"))
+    gaps = stretches.withColumn("_next", following)
+    now = F.lit(None).cast("long") if as_of is None else F.unix_micros(as_of)
+    return gaps.where(F.coalesce(F.coalesce("_next", now) - F.col("end") > F.lit(limit), F.lit(True))).select(
+        "device_id", F.timestamp_micros("end").alias("last_contact"),
+        F.timestamp_micros(F.col("end") + F.lit(limit)).alias("offline_at"),
+        F.timestamp_micros("_next").alias("recovered_at"), "seq")
+
+
+def silence_alerts(silent: DataFrame, devices: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One OPEN DISCONNECTION alert, with the text of its incident, for every silence.
+
+    An alert's id comes from the last message before the silence, so it stays the same when the alerts are
+    worked out again, and no other job gives it out.
+    """
+    known = silent.join(devices.select(F.col("id").alias("device_id"), "imei"), "device_id")
+    return known.select(
+        next_ids(base_for_messages(alerts, F.col("seq")), F.col("seq"), 4, 3).alias("alert_id"), "device_id", "imei",
+        "offline_at", F.lit("DISCONNECTION").alias("alert_type"), F.lit("OPEN").alias("alert_status"),
+        offline_message(F.col("imei"), F.col("last_contact")).alias("description"))

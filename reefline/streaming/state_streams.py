@@ -27,147 +27,6 @@ from reefline.streaming.common import drain, read_table_stream, run_folder
 # them run on executors where the package is not installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SILENCE_SCHEMA = ("device_id long, last_contact timestamp, offline_at timestamp, "
-                  "recovered_at timestamp, kind string, alert boolean")
-LIVENESS_STATE = "last_us long, open_emitted boolean"
-
-
-def _silence_rows(device_id, rows):
-    if not rows:
-        return pd.DataFrame({"device_id": pd.Series([], dtype="int64"),
-                             "last_contact": pd.Series([], dtype="datetime64[us, UTC]"),
-                             "offline_at": pd.Series([], dtype="datetime64[us, UTC]"),
-                             "recovered_at": pd.Series([], dtype="datetime64[us, UTC]"),
-                             "kind": pd.Series([], dtype="object"),
-                             "alert": pd.Series([], dtype="bool")})
-    frame = pd.DataFrame(rows, columns=["last_us", "offline_us", "recovered_us", "kind", "alert"])
-    out = pd.DataFrame({"device_id": pd.Series([int(device_id)] * len(frame), dtype="int64")})
-    for src, dst in (("last_us", "last_contact"), ("offline_us", "offline_at"), ("recovered_us", "recovered_at")):
-        out[dst] = pd.to_datetime(frame[src], unit="us", utc=True)
-    out["kind"] = frame["kind"].values
-    out["alert"] = frame["alert"].astype(bool).values
-    return out
-
-
-def liveness_state_fn(seconds: float):
-    """State function: emits a ``closed`` row per gap longer than ``seconds``, an ``open``
-    row when the event-time clock passes a device's deadline, and a ``last`` row with the
-    device's newest contact of the micro-batch. ``alert`` is true on the row that first
-    reports a silence (its ``open`` row, or its ``closed`` row when no timeout came
-    first), so each silence raises exactly one DISCONNECTION alert."""
-    limit = int(round(seconds * 1_000_000))
-
-    def fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        device_id = key[0]
-        last, emitted = (state.get if state.exists else (None, False))
-        rows = []
-        if state.hasTimedOut:
-            if last is not None and not emitted:
-                rows.append((last, last + limit, None, "open", True))
-            state.update((last, True))
-            yield _silence_rows(device_id, rows)
-            return
-        times = []
-        for pdf in frames:
-            ts = pd.to_datetime(pdf["received_at"], utc=True)
-            times.extend(int(v) // 1000 for v in ts.astype("int64").tolist())
-        for t in sorted(set(times)):
-            if last is not None and t <= last:
-                continue
-            if last is not None and t - last > limit:
-                rows.append((last, last + limit, t, "closed", not emitted))
-            emitted = False
-            last = t
-        if last is None:
-            yield _silence_rows(device_id, rows)
-            return
-        rows.append((last, last + limit, None, "last", False))
-        deadline_ms = (last + limit) // 1000 + 1
-        watermark = state.getCurrentWatermarkMs()
-        if watermark > 0 and deadline_ms <= watermark:
-            if not emitted:
-                rows.append((last, last + limit, None, "open", True))
-            emitted = True
-            state.update((last, emitted))
-        else:
-            state.update((last, emitted))
-            state.setTimeoutTimestamp(deadline_ms)
-        yield _silence_rows(device_id, rows)
-
-    return fn
-
-
-def authenticated_contacts(messages: DataFrame, devices: DataFrame) -> DataFrame:
-    """Device id and arrival time of every authenticated HTTP envelope (stream or batch).
-
-    Envelope copies are kept: a repeated arrival time changes no gap, and on a
-    stream removing them would keep every envelope in state.
-    """
-    decoded = decode_device_messages(messages.where(F.col("source") == "http"), deduplicate=False)
-    auth = ingest.authenticate_messages(decoded, devices)
-    return auth.where("accepted").select("device_id", "received_at")
-
-
-def final_silences(raw: DataFrame, seconds: float) -> DataFrame:
-    """Resolve the stream's rows into one row per silence.
-
-    A ``closed`` row wins over an ``open`` row of the same silence. Devices
-    whose newest contact has no row yet get a trailing silence: the clock is
-    taken to be the newest contact of all devices plus ``seconds`` plus one
-    microsecond, as when time has advanced past every deadline.
-    """
-    raw = raw.drop("alert")
-    closed = raw.where(F.col("kind") == "closed").select("device_id", "last_contact", "offline_at", "recovered_at")
-    opened = (raw.where(F.col("kind") == "open").select("device_id", "last_contact", "offline_at", "recovered_at")
-              .join(closed.select("device_id", "last_contact"), ["device_id", "last_contact"], "left_anti"))
-    latest = raw.where(F.col("kind") == "last").groupBy("device_id").agg(F.max("last_contact").alias("last_contact"))
-    have = closed.select("device_id", "last_contact").unionByName(opened.select("device_id", "last_contact"))
-    micros = int(round(seconds * 1_000_000))
-    trailing = (latest.join(have, ["device_id", "last_contact"], "left_anti")
-                .select("device_id", "last_contact",
-                        F.timestamp_micros(F.unix_micros("last_contact") + F.lit(micros)).alias("offline_at"),
-                        F.lit(None).cast("timestamp").alias("recovered_at")))
-    return closed.unionByName(opened.dropDuplicates(["device_id", "last_contact"])).unionByName(trailing)
-
-
-def disconnection_alerts(raw: DataFrame) -> DataFrame:
-    """One OPEN DISCONNECTION alert per silence reported by the liveness stream, raised at
-    its offline time and keyed by (device, last contact)."""
-    return raw.where("alert").select("device_id", "last_contact", F.lit("DISCONNECTION").alias("alert_type"),
-                                     F.lit("OPEN").alias("alert_status"), F.col("offline_at").alias("created_at"))
-
-
-def start_device_liveness_stream(spark: SparkSession, source_folder: str, location: str, out: str,
-                                 checkpoint: str, seconds: float = 90, lateness: str = "1 hour",
-                                 max_files: int | None = None):
-    """Start watching envelope files for contacts; silences go to ``out`` as Parquet."""
-    t = Tables(spark, location)
-    stream = read_table_stream(spark, source_folder, "device_messages", max_files)
-    # Copies of an envelope share seq and arrival time, so dropping them within the watermark
-    # keeps dedup state bounded by the allowed lateness.
-    unique = stream.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["seq"])
-    contacts = authenticated_contacts(unique, t.devices)
-    rows = contacts.groupBy("device_id").applyInPandasWithState(
-        liveness_state_fn(seconds), SILENCE_SCHEMA, LIVENESS_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return (rows.writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", checkpoint).outputMode("append").start())
-
-
-def device_liveness_stream(spark: SparkSession, location: str, seconds: float = 90, max_files: int | None = None,
-                           source_folder: str | None = None) -> DataFrame:
-    """Run the liveness stream over the envelope table and return one row per silence."""
-    run = run_folder(spark, "device-liveness")
-    drain(start_device_liveness_stream(spark, source_folder or location, location, f"{run}/silences",
-                                       f"{run}/checkpoint", seconds, max_files=max_files))
-    return final_silences(spark.read.parquet(f"{run}/silences"), seconds)
-
-
-def liveness_outputs(spark: SparkSession, out: str, seconds: float = 90) -> tuple[DataFrame, DataFrame]:
-    """(silences, alerts) from the Parquet folder a liveness stream writes to."""
-    raw = spark.read.parquet(out)
-    return final_silences(raw, seconds), disconnection_alerts(raw)
-
-
 ALERT_EVENT_SCHEMA = ("telemetry_id long, delivery_order_id long, alert_type string, inserted_at timestamp, "
                       "description string")
 ARMED_STATE = "armed boolean"

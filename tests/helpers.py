@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+import shutil
+import tempfile
 from collections import Counter
 
 import numpy as np
@@ -49,3 +52,12 @@ def same_rows(left: pd.DataFrame, right: pd.DataFrame, columns: list[str]) -> tu
     """Rows only in ``left`` and rows only in ``right`` (as multisets)."""
     a, b = rows_of(left, columns), rows_of(right, columns)
     return a - b, b - a
+
+
+def write_file(df, folder: str, name: str) -> None:
+    """``df`` as a single Parquet file, which a stream over ``folder`` takes up as a whole."""
+    os.makedirs(folder, exist_ok=True)
+    scratch = os.path.join(tempfile.mkdtemp(prefix="part-"), "df")
+    df.coalesce(1).write.parquet(scratch)
+    part = next(found for found in os.listdir(scratch) if found.endswith(".parquet"))
+    shutil.move(os.path.join(scratch, part), os.path.join(folder, f"{name}.parquet"))

@@ -2,32 +2,24 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-import shutil
-
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reefline.operators import rules
 from reefline.plans import ingest as batch_ingest
-from reefline.plans import liveness as batch_liveness
 from reefline.sources.tables import Tables
 from reefline.streaming import ingest_stream, state_streams
 from reefline.streaming.common import drain
 
-from .helpers import same_rows
+from .helpers import same_rows, write_file
 
 
 def split_copy(spark, folder: str, target: str, name: str, order: str, parts: int) -> None:
     """Write ``name`` as ``parts`` files in ``order`` so each file becomes one micro-batch."""
     df = Tables(spark, folder)[name].withColumn("_part", F.ntile(parts).over(Window.orderBy(order)))
     for i in range(1, parts + 1):
-        scratch = os.path.join(target, f"_scratch_{name}_{i}")
-        df.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(scratch)
-        part = next(f for f in os.listdir(scratch) if f.endswith(".parquet"))
-        shutil.move(os.path.join(scratch, part), os.path.join(target, f"{name}_{i:03d}.parquet"))
+        write_file(df.where(F.col("_part") == i).drop("_part"), target, f"{name}_{i:03d}")
 
 
 @pytest.fixture(scope="module")
@@ -67,13 +59,6 @@ def test_broker_stream_equals_batch(spark, small, split_source):
     assert_same(got, batch_ingest.broker_ingest(spark, small))
 
 
-def test_liveness_stream_equals_outage_history(spark, small, split_source):
-    got = state_streams.device_liveness_stream(spark, small, max_files=1, source_folder=split_source)
-    latest = Tables(spark, small).device_messages.agg(F.max("received_at")).first()[0]
-    as_of = latest.replace(tzinfo=dt.timezone.utc) + dt.timedelta(seconds=90, microseconds=1)
-    assert_same(got, batch_liveness.outage_history(spark, small, as_of=as_of))
-
-
 def test_threshold_stream_equals_replay(spark, small, split_source):
     got = state_streams.threshold_alert_stream(spark, small, max_files=1, source_folder=split_source)
     t = Tables(spark, small)
@@ -81,19 +66,3 @@ def test_threshold_stream_equals_replay(spark, small, split_source):
                                       rules.flatten_delivery_orders(t.delivery_orders))
     want = rules.replay_threshold_alerts(viol, rules.release_keys(t.alerts, t.record_changes), rules.open_alerts(t.alerts))
     assert_same(got, want)
-
-
-def test_liveness_stream_restart_and_one_alert_per_silence(spark, small, split_source, tmp_path):
-    out, ck = str(tmp_path / "silences"), str(tmp_path / "ck")
-    first = state_streams.start_device_liveness_stream(spark, split_source, small, out, ck, max_files=1)
-    first.processAllAvailable()
-    first.stop()
-    drain(state_streams.start_device_liveness_stream(spark, split_source, small, out, ck, max_files=1))
-    silences, alerts = state_streams.liveness_outputs(spark, out)
-    latest = Tables(spark, small).device_messages.agg(F.max("received_at")).first()[0]
-    as_of = latest.replace(tzinfo=dt.timezone.utc) + dt.timedelta(seconds=90, microseconds=1)
-    assert_same(silences, batch_liveness.outage_history(spark, small, as_of=as_of))
-    keys = alerts.select("device_id", "last_contact")
-    assert keys.count() == keys.distinct().count()
-    closed_or_open = silences.where("recovered_at is not null or last_contact is not null")
-    assert keys.join(closed_or_open, ["device_id", "last_contact"], "left_anti").count() == 0
