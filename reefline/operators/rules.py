@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reefline.functions.asof import latest_mark
 from reefline.functions.ids import base_for_messages, next_ids
 from reefline.functions.skew import salted_join
 from reefline.functions.jsonvals import integer_text_key, limits_of, location_of, parsed_object
@@ -234,30 +235,35 @@ def release_keys(alerts: DataFrame, changes: DataFrame) -> DataFrame:
     return ev.join(keyed, "target_id").select("seq", "at", "delivery_order_id", "alert_type")
 
 
+KEY = ["delivery_order_id", "alert_type"]
+
+
+def first_since_release(violations: DataFrame, marks: DataFrame) -> DataFrame:
+    """The first violation of each (stop, type) after each of its releases, and before its first one.
+
+    ``marks`` has the keys and the times ``mark`` of releases; a violation at that very time comes after it. Returns
+    the keys, ``mark`` (null before the first release), ``inserted_at``, ``telemetry_id`` and ``description``.
+    """
+    found = F.struct("inserted_at", "telemetry_id", "description")
+    return latest_mark(violations, marks, KEY, "inserted_at").groupBy(*KEY, "mark").agg(
+        F.min_by(found, F.struct("inserted_at", "telemetry_id")).alias("first")).select(*KEY, "mark", "first.*")
+
+
+def raised_alerts(firsts: DataFrame, open_keys: DataFrame) -> DataFrame:
+    """The violations that raise an alert: all firsts, but none before the first release of a key that has an OPEN alert."""
+    muted = open_keys.select(*KEY).distinct()
+    unreleased = firsts.where(F.col("mark").isNull())
+    kept = unreleased.join(muted, null_safe_key(unreleased, muted), "left_anti")
+    return firsts.where(F.col("mark").isNotNull()).unionByName(kept).select(
+        "telemetry_id", *KEY, "inserted_at", "description")
+
+
 def replay_threshold_alerts(violations: DataFrame, released: DataFrame, open_keys: DataFrame) -> DataFrame:
     """Batch replay of arm/disarm alerting per (stop, type).
 
     A key starts armed unless it has an OPEN alert; a violation emits when the
     key is armed and disarms it; a release re-arms it. Events are merged by time
-    (``inserted_at`` against ``at``), a release first at equal times.
-
-    Each release starts a new epoch of its key. A violation's epoch is the number
-    of its key's releases at or before its time, so the emitted rows are the
-    first violation of each (key, epoch), minus epoch 0 of keys that start
-    disarmed. Releases are few per key and are gathered into one sorted array
-    per key; violations are never gathered, so a hot key stays spread out.
+    (``inserted_at`` against ``at``), a release first at equal times. So an alert
+    is the first violation since the latest release.
     """
-    rel = (released.groupBy("delivery_order_id", "alert_type")
-           .agg(F.array_sort(F.collect_list("at")).alias("_rel")))
-    v = violations.join(rel, null_safe_key(violations, rel), "left").select(
-        violations["*"], F.col("_rel"))
-    epoch = F.coalesce(F.size(F.filter(F.col("_rel"), lambda r: r <= F.col("inserted_at"))), F.lit(0))
-    v = v.withColumn("_epoch", F.greatest(epoch, F.lit(0))).drop("_rel")
-    payload = F.struct("telemetry_id", "inserted_at", "description")
-    firsts = (v.groupBy("delivery_order_id", "alert_type", "_epoch")
-              .agg(F.min_by(payload, F.struct("inserted_at", "telemetry_id")).alias("f"))
-              .select("delivery_order_id", "alert_type", "_epoch", "f.*"))
-    keys = open_keys.select("delivery_order_id", "alert_type").distinct().withColumn("_open", F.lit(True))
-    j = firsts.join(keys, null_safe_key(firsts, keys), "left").select(firsts["*"], F.col("_open"))
-    kept = j.where(~((F.col("_epoch") == 0) & F.coalesce(F.col("_open"), F.lit(False))))
-    return kept.select("telemetry_id", "delivery_order_id", "alert_type", "inserted_at", "description")
+    return raised_alerts(first_since_release(violations, released.withColumnRenamed("at", "mark")), open_keys)

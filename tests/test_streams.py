@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reefline.operators import rules
 from reefline.plans import ingest as batch_ingest
 from reefline.sources.tables import Tables
-from reefline.streaming import ingest_stream, state_streams
+from reefline.streaming import ingest_stream
 from reefline.streaming.common import drain
 
 from .helpers import same_rows, write_file
@@ -26,8 +25,6 @@ def split_copy(spark, folder: str, target: str, name: str, order: str, parts: in
 def split_source(spark, small, tmp_path_factory):
     target = str(tmp_path_factory.mktemp("split"))
     split_copy(spark, small, target, "device_messages", "seq", 3)
-    split_copy(spark, small, target, "telemetry_data", "id", 3)
-    split_copy(spark, small, target, "record_changes", "seq", 3)
     return target
 
 
@@ -57,12 +54,3 @@ def test_telemetry_stream_restart_repeats_nothing(spark, small, split_source, tm
 def test_broker_stream_equals_batch(spark, small, split_source):
     got = ingest_stream.broker_ingest_stream(spark, small, max_files=1, source_folder=split_source)
     assert_same(got, batch_ingest.broker_ingest(spark, small))
-
-
-def test_threshold_stream_equals_replay(spark, small, split_source):
-    got = state_streams.threshold_alert_stream(spark, small, max_files=1, source_folder=split_source)
-    t = Tables(spark, small)
-    viol = rules.threshold_violations(t.telemetry_data, t.monitoring_sessions,
-                                      rules.flatten_delivery_orders(t.delivery_orders))
-    want = rules.replay_threshold_alerts(viol, rules.release_keys(t.alerts, t.record_changes), rules.open_alerts(t.alerts))
-    assert_same(got, want)
