@@ -85,8 +85,14 @@ def active_session_per_device(sessions: DataFrame) -> DataFrame:
             .select("device_id", "s.session_id", "s.trip_id", "active_count"))
 
 
+def first_openers(messages: DataFrame) -> DataFrame:
+    """Per ``imei`` the message of lowest ``seq`` that names a trip: ``opened_by`` and ``trip_id``."""
+    return messages.where(F.col("trip_id").isNotNull()).groupBy("imei").agg(
+        F.min("seq").alias("opened_by"), F.min_by("trip_id", "seq").alias("trip_id"))
+
+
 def attach_sessions(messages: DataFrame, sessions: DataFrame, eligible: Column,
-                    id_base: DataFrame | None = None) -> DataFrame:
+                    openers: DataFrame | None = None) -> DataFrame:
     """Add session columns to every message; only ``eligible`` rows take part.
 
     With an ACTIVE session whose ``device_id`` equals the IMEI, the newest is
@@ -96,18 +102,17 @@ def attach_sessions(messages: DataFrame, sessions: DataFrame, eligible: Column,
     ``rejected`` with ``no_session``. New session ids are
     ``seq + 1`` above the highest id not made this way: above every existing id,
     in seq order, and the same when a task is retried. Per-IMEI tables are small next to the
-    messages, so the message rows are never shuffled for this step.
+    messages, so the message rows are never shuffled for this step. ``openers`` (see ``first_openers``)
+    can be given where ``messages`` are not all there are.
     """
     active = active_session_per_device(sessions).select(
         F.col("device_id").alias("_dev"), F.col("session_id").alias("_sid"), F.col("trip_id").alias("_strip"))
     j = salted_join(messages.withColumn("_eligible", eligible), active, F.col("imei"), "_dev")
-    openers = (j.where(F.col("_eligible") & F.col("_sid").isNull() & F.col("trip_id").isNotNull())
-               .groupBy("imei")
-               .agg(F.min_by(F.struct(F.col("seq").alias("opened_by"), F.col("trip_id").alias("_otrip")),
-                             F.col("seq")).alias("o"))
-               .select(F.col("imei").alias("_oimei"), "o.*"))
+    if openers is None:
+        openers = first_openers(j.where(F.col("_eligible") & F.col("_sid").isNull()))
+    openers = openers.select(F.col("imei").alias("_oimei"), "opened_by", F.col("trip_id").alias("_otrip"))
     k = salted_join(j, openers, F.col("imei"), "_oimei")
-    base = base_for_messages(sessions if id_base is None else id_base, F.col("opened_by"))
+    base = base_for_messages(sessions, F.col("opened_by"))
     new_id = next_ids(base, F.col("opened_by"))
     outcome = (F.when(~F.col("_eligible"), F.lit(None))
                .when(F.col("_sid").isNotNull(), F.lit("existing"))
@@ -124,9 +129,9 @@ def attach_sessions(messages: DataFrame, sessions: DataFrame, eligible: Column,
     )
 
 
-def resolve_sessions(telemetry: DataFrame, sessions: DataFrame, id_base: DataFrame | None = None) -> DataFrame:
+def resolve_sessions(telemetry: DataFrame, sessions: DataFrame) -> DataFrame:
     """Session choice for accepted telemetry messages (``seq``, ``imei``, ``trip_id``)."""
-    out = attach_sessions(telemetry, sessions, F.lit(True), id_base)
+    out = attach_sessions(telemetry, sessions, F.lit(True))
     return out.select("seq", "imei", F.col("session_outcome").alias("outcome"), "monitoring_session_id",
                       "opened_by", "session_trip_id", F.col("session_reason").alias("reason"))
 
@@ -178,36 +183,13 @@ class IngestResult:
     devices: DataFrame        # devices table after liveness updates
 
 
-def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFrame,
-                     flat_stops: DataFrame, alerts: DataFrame, telemetry: DataFrame | None = None,
-                     defaults: dict[str, float] | None = None, session_id_base: DataFrame | None = None,
-                     alert_id_base: DataFrame | None = None,
-                     materialize: Callable[[DataFrame], DataFrame] | None = None) -> IngestResult:
-    """Full ingest of HTTP envelopes: decode, authenticate, mark alive, attach sessions,
-    store readings and raise deduplicated alerts, with one outcome per ``seq``.
+def judge_messages(creds: DataFrame, sessions: DataFrame, openers: DataFrame | None = None) -> DataFrame:
+    """One row per message with its outcome, session, event time and measures, before any alerting.
 
-    Each envelope is decoded once and its row flows through every step; the
-    other inputs (devices, per-IMEI sessions, per-trip limits, open-alert keys)
-    are small and joined to it; joins on the IMEI are salted so one busy device
-    does not land in a single task. Alerts raised by earlier messages of the batch
-    mute later violations of the same (stop, type), exactly as if messages were
-    handled one at a time in ``seq`` order. New ids are computed above the
-    highest ids of ``session_id_base`` / ``alert_id_base`` (default: the given
-    tables), so a stream that adds its own rows to ``sessions`` and ``alerts``
-    assigns the same ids as one batch over all messages.
-
-    ``materialize`` (for example ``DataFrame.checkpoint``) is applied twice:
-    to the decoded rows once they carry credentials (the session step reads
-    them twice) and to the per-message outcome rows (every output reads them),
-    so envelopes are parsed and joined once.
+    ``creds`` comes from ``with_credentials``, ``openers`` as for ``attach_sessions``.
     """
-    decoded = decode_device_messages(messages)
-    creds = with_credentials(decoded, devices)
-    if materialize is not None:
-        creds = materialize(creds)
     accepted = F.col("checked") & F.col("auth_reason").isNull()
-    attached = attach_sessions(creds, sessions, accepted & (F.col("kind") == "telemetry"), session_id_base)
-
+    attached = attach_sessions(creds, sessions, accepted & (F.col("kind") == "telemetry"), openers)
     decode_reason = F.col("reason")
     reason = (F.when(decode_reason.isin("bad_json", "missing_imei"), decode_reason)
               .when(F.col("auth_reason").isNotNull(), F.col("auth_reason"))
@@ -217,7 +199,7 @@ def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFram
                .when(F.col("kind") == "heartbeat", F.lit("alive"))
                .otherwise(F.lit("stored")))
     stored = outcome == "stored"
-    rows = attached.select(
+    return attached.select(
         "seq", "kind", "received_at", outcome.alias("outcome"), reason.alias("reason"), "imei", "device_id",
         F.when(stored, F.col("monitoring_session_id")).alias("monitoring_session_id"),
         F.when(stored, F.coalesce(F.col("recorded_at"), F.col("received_at"))).alias("event_time"),
@@ -225,23 +207,27 @@ def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFram
         F.when(stored, F.col("session_trip_id")).alias("trip_key"),
         (accepted.isNotNull() & accepted).alias("_contact"),
         (F.col("session_outcome") == "opened").alias("_opened"),
-        "session_trip_id", F.col("monitoring_session_id").alias("_session"),
+        "opened_by", "session_trip_id", F.col("monitoring_session_id").alias("_session"),
     )
-    if materialize is not None:
-        rows = materialize(rows)
-
-    stored_rows = rows.where(F.col("outcome") == "stored")
-    keys = stored_rows.select("trip_key").where(F.col("trip_key").isNotNull())
-    limits = rules.effective_thresholds(keys, flat_stops, defaults)
-    judged = stored_rows.select("seq", "trip_key", "temperature", "humidity", "vibration", "received_at") \
-        .join(limits, "trip_key", "left")
-    violations = rules.violations_of(judged.drop("trip_key"))
-    kept = rules.suppress_duplicate_alerts(
-        violations.select("seq", "delivery_order_id", "alert_type", "description", "received_at"),
-        rules.open_alerts(alerts), order_col="seq")
-    if materialize is not None:
-        kept = materialize(kept)
-    raised = rules.raise_alerts(kept, alerts if alert_id_base is None else alert_id_base, order_col="seq") \
+
+
+def judged_violations(rows: DataFrame, flat_stops: DataFrame, defaults: dict[str, float] | None = None) -> DataFrame:
+    """Violations of the stored messages among ``rows`` (see ``judge_messages``), in the order of ``seq``."""
+    stored = rows.where(F.col("outcome") == "stored")
+    limits = rules.effective_thresholds(stored.select("trip_key").where(F.col("trip_key").isNotNull()), flat_stops, defaults)
+    limits = limits.withColumnRenamed("trip_key", "_trip_key")
+    judged = salted_join(stored.select("seq", "imei", "trip_key", "temperature", "humidity", "vibration", "received_at"),
+                         limits, F.col("trip_key"), "_trip_key").drop("trip_key", "_trip_key")
+    return rules.violations_of(judged).select("seq", "imei", "delivery_order_id", "alert_type", "description", "received_at")
+
+
+def ingest_outputs(rows: DataFrame, kept: DataFrame, devices: DataFrame, alerts: DataFrame,
+                   telemetry: DataFrame | None = None) -> IngestResult:
+    """The tables that an ingest writes, from its judged messages and the violations that raise an alert.
+
+    Ids of new alerts lie above those of ``alerts`` and ids of readings above those of ``telemetry``.
+    """
+    raised = rules.raise_alerts(kept, alerts, order_col="seq") \
         .join(kept.select("seq", "alert_type", "received_at"), ["seq", "alert_type"])
     per_seq = (kept.groupBy("seq")
                .agg(F.array_sort(F.collect_list(F.struct(rules.type_slot(F.col("alert_type")).alias("o"),
@@ -254,7 +240,7 @@ def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFram
         "received_at")
 
     readings_base = base_for_messages(telemetry, F.col("seq")) if telemetry is not None else F.lit(0).cast("long")
-    readings = stored_rows.select(
+    readings = rows.where(F.col("outcome") == "stored").select(
         next_ids(readings_base, F.col("seq")).alias("id"), "monitoring_session_id",
         *[F.col(m).cast("float").alias(m) for m in MEASURES],
         F.col("event_time").alias("created_at"), F.col("received_at").alias("inserted_at"),
@@ -270,6 +256,32 @@ def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFram
     return IngestResult(outcomes, readings, opened, new_alerts, new_incidents, touched)
 
 
+def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFrame,
+                     flat_stops: DataFrame, alerts: DataFrame, telemetry: DataFrame | None = None,
+                     defaults: dict[str, float] | None = None,
+                     materialize: Callable[[DataFrame], DataFrame] | None = None) -> IngestResult:
+    """Full ingest of HTTP envelopes: decode, authenticate, mark alive, attach sessions,
+    store readings and raise deduplicated alerts, with one outcome per ``seq``.
+
+    Each envelope is decoded once and its row flows through every step; the
+    other inputs (devices, per-IMEI sessions, per-trip limits, open-alert keys)
+    are small and joined to it; joins on the IMEI and the trip are salted so one busy device
+    does not land in a single task. Alerts raised by earlier messages of the batch
+    mute later violations of the same (stop, type), exactly as if messages were
+    handled one at a time in ``seq`` order.
+
+    ``materialize`` (for example ``DataFrame.checkpoint``) is applied to the
+    decoded rows once they carry credentials, to the per-message outcome rows
+    and to the violations that raise alerts, as several outputs read them.
+    """
+    keep = materialize or (lambda df: df)
+    creds = keep(with_credentials(decode_device_messages(messages), devices))
+    rows = keep(judge_messages(creds, sessions))
+    kept = keep(rules.suppress_duplicate_alerts(judged_violations(rows, flat_stops, defaults).drop("imei"),
+                                                rules.open_alerts(alerts), order_col="seq"))
+    return ingest_outputs(rows, kept, devices, alerts, telemetry)
+
+
 def ingest_reject_summary(outcomes: DataFrame, messages: DataFrame) -> DataFrame:
     """Daily counts per (source, outcome, reason), with extra envelope copies counted apart.
 

@@ -11,7 +11,9 @@ import random
 import pytest
 
 from reefline.operators import ingest, rules
+from reefline.streaming import ingest_stream
 
+from .helpers import same_rows
 from .tables import at, table
 
 DEFAULTS = {"min_temperature": 2.0, "max_temperature": 8.0, "min_humidity": 20.0, "max_humidity": 85.0,
@@ -133,15 +135,8 @@ def model(stops, sessions, alerts, messages):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3, 4])
-def test_ingest_equals_sequential_model(spark, seed):
-    stops, sessions, alerts, messages = make_case(random.Random(seed))
-    want = model(stops, sessions, alerts, messages)
-    devices = table(spark, "devices", [{"id": d, "imei": i, "device_secret": s, "online": False} for d, i, s in DEVICES])
-    res = ingest.telemetry_ingest(
-        table(spark, "device_messages", messages), devices, table(spark, "monitoring_sessions", sessions),
-        rules.flatten_delivery_orders(table(spark, "delivery_orders", stops)), table(spark, "alerts", alerts))
-    got = {r.seq: r for r in res.outcomes.collect()}
+def check(outcomes, want, sessions):
+    got = {r.seq: r for r in outcomes.collect()}
     assert set(got) == set(want)
     existing = {s["id"] for s in sessions}
     new_ids_model, new_ids_spark = {}, {}
@@ -154,3 +149,38 @@ def test_ingest_equals_sequential_model(spark, seed):
             new_ids_model.setdefault(session, set()).add(seq)
             new_ids_spark.setdefault(row.monitoring_session_id, set()).add(seq)
     assert sorted(map(sorted, new_ids_model.values())) == sorted(map(sorted, new_ids_spark.values()))
+
+
+def registry(spark):
+    return table(spark, "devices", [{"id": d, "imei": i, "device_secret": s, "online": False} for d, i, s in DEVICES])
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_ingest_equals_sequential_model(spark, seed):
+    stops, sessions, alerts, messages = make_case(random.Random(seed))
+    res = ingest.telemetry_ingest(
+        table(spark, "device_messages", messages), registry(spark), table(spark, "monitoring_sessions", sessions),
+        rules.flatten_delivery_orders(table(spark, "delivery_orders", stops)), table(spark, "alerts", alerts))
+    check(res.outcomes, model(stops, sessions, alerts, messages), sessions)
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_shuffled_micro_batches_equal_sequential_model(spark, seed, tmp_path):
+    rnd = random.Random(seed)
+    stops, sessions, alerts, messages = make_case(rnd)
+    fleet, out = str(tmp_path / "fleet"), str(tmp_path / "out")
+    registry(spark).write.parquet(f"{fleet}/devices.parquet")
+    for name, rows in (("monitoring_sessions", sessions), ("delivery_orders", stops), ("alerts", alerts), ("telemetry_data", [])):
+        table(spark, name, rows).write.parquet(f"{fleet}/{name}.parquet")
+    rnd.shuffle(messages)
+    state = ingest_stream.IngestState(spark, fleet, out)
+    for batch_id, start in enumerate(range(0, len(messages), 18)):
+        for _ in range(1 + batch_id % 2):       # every second one is tried twice
+            ingest_stream.ingest_batch(state, table(spark, "device_messages", messages[start:start + 18]), batch_id)
+    result = ingest_stream.ingested(spark, fleet, out)
+    check(result.outcomes, model(stops, sessions, alerts, messages), sessions)
+    whole = ingest.telemetry_ingest(table(spark, "device_messages", messages), registry(spark), state.t.monitoring_sessions,
+                                    rules.flatten_delivery_orders(state.t.delivery_orders), state.t.alerts, state.t.telemetry_data)
+    for name in ("sessions", "alerts", "incidents", "readings"):
+        left, right = getattr(result, name), getattr(whole, name)
+        assert same_rows(left.toPandas(), right.toPandas(), right.columns) == ({}, {})

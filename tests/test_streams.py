@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reefline.plans import ingest as batch_ingest
@@ -14,11 +13,11 @@ from reefline.streaming.common import drain
 from .helpers import same_rows, write_file
 
 
-def split_copy(spark, folder: str, target: str, name: str, order: str, parts: int) -> None:
-    """Write ``name`` as ``parts`` files in ``order`` so each file becomes one micro-batch."""
-    df = Tables(spark, folder)[name].withColumn("_part", F.ntile(parts).over(Window.orderBy(order)))
-    for i in range(1, parts + 1):
-        write_file(df.where(F.col("_part") == i).drop("_part"), target, f"{name}_{i:03d}")
+def split_copy(spark, folder: str, target: str, name: str, key: str, parts: int) -> None:
+    """Write ``name`` as ``parts`` files without order, so that each file becomes one micro-batch."""
+    part = F.pmod(F.xxhash64(key), F.lit(parts))
+    for n in range(parts):
+        write_file(Tables(spark, folder)[name].where(part == n), target, f"{name}_{n:03d}")
 
 
 @pytest.fixture(scope="module")
@@ -35,18 +34,13 @@ def assert_same(got, want):
     assert not only_got and not only_want, (list(only_got)[:3], list(only_want)[:3])
 
 
-def test_telemetry_stream_equals_batch(spark, small, split_source):
-    got = ingest_stream.telemetry_ingest_stream(spark, small, max_files=1, source_folder=split_source)
-    assert_same(got, batch_ingest.telemetry_ingest(spark, small))
-
-
-def test_telemetry_stream_restart_repeats_nothing(spark, small, split_source, tmp_path):
+def test_telemetry_stream_restart_equals_batch(spark, small, split_source, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     first = ingest_stream.start_telemetry_ingest_stream(spark, split_source, small, out, ck, max_files=1)
     first.processAllAvailable()
     first.stop()
     drain(ingest_stream.start_telemetry_ingest_stream(spark, split_source, small, out, ck, max_files=1))
-    got = ingest_stream.telemetry_outcomes(spark, out)
+    got = ingest_stream.ingested(spark, small, out).outcomes.drop("received_at")
     assert got.count() == got.select("seq").distinct().count()
     assert_same(got, batch_ingest.telemetry_ingest(spark, small))
 
