@@ -146,12 +146,17 @@ def append_telemetry(batch: DataFrame, sessions: DataFrame) -> DataFrame:
                     utc_date(F.col("inserted_at")).alias("arrival_date"))
 
 
-def broker_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFrame) -> DataFrame:
+def broker_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFrame,
+                  opened: DataFrame | None = None) -> DataFrame:
     """Broker readings placed under the device's newest ACTIVE session, or a drop reason.
 
     The session is matched on the IMEI first, else on the device's numeric id
     as text. Measures are decoded from every readable body, whatever the
     outcome. No secret check, liveness change or rules; event time stays null.
+
+    ``opened`` may list sessions that other messages of the same run open (``imei``, ``opened_by`` and
+    ``session_id``). They come after a stored session of the IMEI and before one of the numeric id, for
+    messages after the opening one; ``opened_by`` is then set.
     """
     decoded = decode_broker_messages(messages)
     active = active_session_per_device(sessions)
@@ -161,13 +166,17 @@ def broker_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFrame)
     j = salted_join(decoded, by_imei, F.col("imei"), "_k1")
     j = salted_join(j, reg, F.col("imei"), "_dimei")
     j = salted_join(j, by_id, F.col("_did"), "_k2")
-    session = F.coalesce(F.col("_s1"), F.col("_s2"))
+    fresh = F.lit(None).cast("long")
+    if opened is not None:
+        j = salted_join(j, opened.select(F.col("imei").alias("_oimei"), "opened_by", "session_id"), F.col("imei"), "_oimei")
+        fresh = F.when(F.col("_s1").isNull() & (F.col("opened_by") < F.col("seq")), F.col("opened_by"))
+    session = F.coalesce("_s1", F.when(fresh.isNotNull(), F.col("session_id")) if opened is not None else fresh, "_s2")
     reason = F.coalesce(F.col("reason"), F.when(session.isNull(), F.lit("no_session")))
     stored = reason.isNull()
     return j.select(
         "seq", F.when(stored, F.lit("stored")).otherwise(F.lit("rejected")).alias("outcome"),
         reason.alias("reason"), "imei", F.when(stored, session).alias("monitoring_session_id"),
-        *MEASURES, "received_at",
+        *MEASURES, "received_at", *([] if opened is None else [F.when(stored, fresh).alias("opened_by")]),
     )
 
 
@@ -237,7 +246,7 @@ def ingest_outputs(rows: DataFrame, kept: DataFrame, devices: DataFrame, alerts:
         "seq", "kind", "outcome", "reason", "imei", "device_id", "monitoring_session_id", "event_time",
         "temperature", "humidity", "vibration",
         F.coalesce(F.col("_types"), F.array().cast("array<string>")).alias("alert_types"),
-        "received_at")
+        "received_at", "opened_by")
 
     readings_base = base_for_messages(telemetry, F.col("seq")) if telemetry is not None else F.lit(0).cast("long")
     readings = rows.where(F.col("outcome") == "stored").select(
@@ -282,6 +291,35 @@ def telemetry_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFram
     return ingest_outputs(rows, kept, devices, alerts, telemetry)
 
 
+def daily_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFrame, flat_stops: DataFrame,
+                 alerts: DataFrame, telemetry: DataFrame | None = None,
+                 materialize: Callable[[DataFrame], DataFrame] | None = None) -> IngestResult:
+    """Ingest of both channels in one run, as if their messages were handled together in ``seq`` order.
+
+    HTTP messages are handled as in ``telemetry_ingest``, broker messages as in ``broker_ingest``, but
+    a broker reading may also go to a session that an earlier HTTP message of the run opened.
+    ``outcomes`` has the columns ``source`` and ``opened_by`` besides the usual ones; ``readings`` are those of both.
+    """
+    keep = materialize or (lambda df: df)
+    creds = keep(with_credentials(decode_device_messages(messages.where(F.col("source") == "http")), devices))
+    rows = keep(judge_messages(creds, sessions))
+    kept = keep(rules.suppress_duplicate_alerts(judged_violations(rows, flat_stops).drop("imei"),
+                                                rules.open_alerts(alerts), order_col="seq"))
+    http = ingest_outputs(rows, kept, devices, alerts, telemetry)
+    opened = rows.where("_opened").select("imei", "opened_by", F.col("_session").alias("session_id"))
+    placed = keep(broker_ingest(messages.where(F.col("source") == "mqtt"), devices, sessions, opened))
+    stored = placed.where(F.col("outcome") == "stored")
+    base = base_for_messages(telemetry, F.col("seq")) if telemetry is not None else F.lit(0).cast("long")
+    readings = stored.select(
+        next_ids(base, F.col("seq")).alias("id"), "monitoring_session_id", *[F.col(m).cast("float").alias(m) for m in MEASURES],
+        F.lit(None).cast("timestamp").alias("created_at"), F.col("received_at").alias("inserted_at"),
+        F.col("received_at").alias("updated_at"), utc_date(F.col("received_at")).alias("arrival_date"))
+    outcomes = http.outcomes.withColumn("source", F.lit("http")).unionByName(
+        placed.drop("latitude", "longitude").withColumns({"source": F.lit("mqtt"), "alert_types": F.array().cast("array<string>")}),
+        allowMissingColumns=True)
+    return IngestResult(outcomes, http.readings.unionByName(readings), http.sessions, http.alerts, http.incidents, http.devices)
+
+
 def ingest_reject_summary(outcomes: DataFrame, messages: DataFrame) -> DataFrame:
     """Daily counts per (source, outcome, reason), with extra envelope copies counted apart.
 

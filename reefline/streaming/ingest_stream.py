@@ -117,7 +117,7 @@ def telemetry_ingest_stream(spark: SparkSession, location: str, max_files: int |
     run = run_folder(spark, "telemetry-ingest")
     drain(start_telemetry_ingest_stream(spark, source_folder or location, location, f"{run}/out",
                                         f"{run}/checkpoint", max_files))
-    return ingested(spark, location, f"{run}/out").outcomes.drop("received_at")
+    return ingested(spark, location, f"{run}/out").outcomes.drop("received_at", "opened_by")
 
 
 def broker_batch(spark: SparkSession, location: str, out: str, batch: DataFrame, batch_id: int) -> None:

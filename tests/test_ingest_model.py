@@ -11,6 +11,7 @@ import random
 import pytest
 
 from reefline.operators import ingest, rules
+from reefline.plans import ingest as batch_ingest
 from reefline.streaming import ingest_stream
 
 from .helpers import same_rows
@@ -21,7 +22,7 @@ DEFAULTS = {"min_temperature": 2.0, "max_temperature": 8.0, "min_humidity": 20.0
 DEVICES = [(1, "350000000000001", "s1"), (2, "350000000000002", "s2"), (3, "350000000000003", None)]
 
 
-def make_case(rnd: random.Random):
+def make_case(rnd: random.Random, broker_share: float = 0):
     stops = []
     for trip in (7, 8):
         for k in range(rnd.randint(0, 3)):
@@ -54,6 +55,8 @@ def make_case(rnd: random.Random):
         messages.append({"seq": seq, "received_at": at(seq), "source": "http", "kind": kind,
                          "header_imei": dev[1] if rnd.random() < 0.5 else None, "header_secret": secret,
                          "body": text})
+        if broker_share and rnd.random() < broker_share:
+            messages[-1] |= {"source": "mqtt", "header_imei": None, "header_secret": None}
         if rnd.random() < 0.05:
             messages.append(dict(messages[-1]))
     return stops, sessions, alerts, messages
@@ -74,6 +77,15 @@ def model(stops, sessions, alerts, messages):
         except ValueError:
             out[m["seq"]] = ("rejected", "bad_json", None, ())
             continue
+        if m["source"] == "mqtt":
+            imei = body.get("imei")
+            active = [s for s in sessions if s["status"] == "ACTIVE"]
+            named = sorted((s["id"] for s in active if s["device_id"] == imei), key=lambda n: (n > 1000, -n))
+            numbered = sorted((s["id"] for s in active if imei in secrets and s["device_id"] == str(secrets[imei][0])), reverse=True)
+            found = [*named, *numbered]
+            out[m["seq"]] = ("rejected", "missing_imei", None, ()) if not imei else (
+                "stored", None, found[0], ()) if found else ("rejected", "no_session", None, ())
+            continue
         imei = body.get("imei") or m["header_imei"]
         if not imei:
             out[m["seq"]] = ("rejected", "missing_imei", None, ())
@@ -164,6 +176,30 @@ def test_ingest_equals_sequential_model(spark, seed):
     check(res.outcomes, model(stops, sessions, alerts, messages), sessions)
 
 
+@pytest.mark.parametrize("seed", [7, 8])
+def test_both_channels_equal_sequential_model(spark, seed, tmp_path):
+    rnd = random.Random(seed)
+    stops, sessions, alerts, messages = make_case(rnd, broker_share=0.5)
+    sessions.append({"id": 6, "device_id": "1", "trip_id": "7", "status": "ACTIVE"})    # named by the device's number
+    rnd.shuffle(messages)
+    fleet, out = str(tmp_path / "fleet"), str(tmp_path / "out")
+    registry(spark).write.parquet(f"{fleet}/devices.parquet")
+    for name, rows in (("monitoring_sessions", sessions), ("delivery_orders", stops), ("alerts", alerts), ("telemetry_data", []),
+                       ("device_messages", messages)):
+        table(spark, name, rows).write.parquet(f"{fleet}/{name}.parquet")
+    want = model(stops, sessions, alerts, messages)
+    for _ in range(2):
+        written = batch_ingest.write_daily_ingest(spark, fleet, out, "2026-03-10")
+    check(written, want, sessions)
+    outcomes = {row.seq: row for row in batch_ingest.daily_ingest(spark, fleet).collect()}
+    for seq, (outcome, _, session, _) in want.items():
+        row = outcomes[seq]
+        assert (row.monitoring_session_id is None, row.opened_by is None) == (session not in (5, 6), session is None or session < 1000)
+    stored = [seq for seq, row in want.items() if row[0] == "stored"]
+    assert spark.read.parquet(f"{out}/telemetry_data").count() == len(stored)
+    assert any(row.source == "mqtt" and row.opened_by for row in outcomes.values())
+
+
 @pytest.mark.parametrize("seed", [5, 6])
 def test_shuffled_micro_batches_equal_sequential_model(spark, seed, tmp_path):
     rnd = random.Random(seed)

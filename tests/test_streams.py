@@ -40,7 +40,7 @@ def test_telemetry_stream_restart_equals_batch(spark, small, split_source, tmp_p
     first.processAllAvailable()
     first.stop()
     drain(ingest_stream.start_telemetry_ingest_stream(spark, split_source, small, out, ck, max_files=1))
-    got = ingest_stream.ingested(spark, small, out).outcomes.drop("received_at")
+    got = ingest_stream.ingested(spark, small, out).outcomes.drop("received_at", "opened_by")
     assert got.count() == got.select("seq").distinct().count()
     assert_same(got, batch_ingest.telemetry_ingest(spark, small))
 
