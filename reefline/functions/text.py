@@ -32,20 +32,20 @@ def plain_number(x: Column) -> Column:
     """Shortest round-trip decimal text of a double with no exponent.
 
     Integral values print without a fraction (``8``, not ``8.0``), ``-0`` prints
-    ``0``, ``1.0E7`` prints ``10000000`` and ``1.0E-4`` prints ``0.0001``. The
-    exponent forms are expanded exactly through a decimal of the same digits.
+    ``0``, ``1.0E7`` prints ``10000000`` and ``1.0E-4`` prints ``0.0001``. For the
+    exponent forms the point is moved within the digits, so numbers of any size keep them all.
     """
     s = x.cast("string")
-    exact = F.when(F.abs(x) < 1, s.try_cast("decimal(38,37)").cast("string")).otherwise(
-        s.try_cast("decimal(38,18)").cast("string"))
-    small = F.regexp_replace(F.regexp_replace(exact, r"0+$", ""), r"\.$", "")
-    big = s.try_cast("decimal(38,0)").cast("string")
+    digits = F.regexp_replace(F.translate(F.substring_index(s, "E", 1), "-.", ""), "0+$", "")
+    power = F.substring_index(s, "E", -1).try_cast("int")
+    whole = power + 1
+    large = F.when(F.length(digits) <= whole, F.rpad(digits, whole, F.lit("0"))).otherwise(
+        F.concat(F.substring(digits, F.lit(1), whole), F.lit("."), F.substring(digits, whole + 1, F.length(digits))))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)
     return (F.when(x.isNull(), F.lit(None).cast("string"))
             .when(x == 0, F.lit("0"))
             .when(~s.contains("E"), F.regexp_replace(s, r"\.0$", ""))
-            .when(F.abs(x) >= F.lit(1e20), F.coalesce(big, s))
-            .when(F.abs(x) >= F.lit(1e-20), F.coalesce(small, s))
-            .otherwise(s))
+            .otherwise(F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), F.when(power < 0, small).otherwise(large))))
 
 
 def float_as_decimal_double(x: Column) -> Column:

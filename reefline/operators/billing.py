@@ -19,7 +19,7 @@ from reefline.operators.changes import distinct_changes, last_value
 
 DEFAULT_PLAN = "PROFESSIONAL"
 # Body used when a push notification has an empty message.
-DEFAULT_PUSH_BODY = "Tienes una nueva notificación"
+DEFAULT_PUSH_BODY = "There is news about your deliveries."
 # Receipt error codes after which a token is removed for every user.
 DEAD_TOKEN_CODES = ("messaging/registration-token-not-registered", "messaging/invalid-registration-token")
 
@@ -74,7 +74,7 @@ def renewals_due(subscriptions: DataFrame, users: DataFrame, as_of, days: int =
 def renewal_message(subscription_id: F.Column, renewal: F.Column) -> F.Column:
     return F.concat(F.lit("Subscription "), subscription_id.cast("string"), F.lit(" renews on "),
                     F.date_format(renewal, "yyyy-MM-dd"),
-                    F.lit(". Update your payment method to avoid interruption."))
+                    F.lit(". Please check that your card is still valid."))
 
 
 def renewal_notices(due: DataFrame, notifications: DataFrame, alerts: DataFrame, as_of: dt.datetime

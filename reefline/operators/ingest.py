@@ -180,6 +180,15 @@ def broker_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFrame,
     )
 
 
+def broker_readings(placed: DataFrame, telemetry: DataFrame | None = None) -> DataFrame:
+    """Rows in the layout of the reading store for the messages that ``broker_ingest`` placed."""
+    base = base_for_messages(telemetry, F.col("seq")) if telemetry is not None else F.lit(0).cast("long")
+    return placed.where(F.col("outcome") == "stored").select(
+        next_ids(base, F.col("seq")).alias("id"), "monitoring_session_id", *[F.col(m).cast("float").alias(m) for m in MEASURES],
+        F.lit(None).cast("timestamp").alias("created_at"), F.col("received_at").alias("inserted_at"),
+        F.col("received_at").alias("updated_at"), utc_date(F.col("received_at")).alias("arrival_date"))
+
+
 @dataclass
 class IngestResult:
     """Outputs of one ingest batch."""
@@ -308,16 +317,10 @@ def daily_ingest(messages: DataFrame, devices: DataFrame, sessions: DataFrame, f
     http = ingest_outputs(rows, kept, devices, alerts, telemetry)
     opened = rows.where("_opened").select("imei", "opened_by", F.col("_session").alias("session_id"))
     placed = keep(broker_ingest(messages.where(F.col("source") == "mqtt"), devices, sessions, opened))
-    stored = placed.where(F.col("outcome") == "stored")
-    base = base_for_messages(telemetry, F.col("seq")) if telemetry is not None else F.lit(0).cast("long")
-    readings = stored.select(
-        next_ids(base, F.col("seq")).alias("id"), "monitoring_session_id", *[F.col(m).cast("float").alias(m) for m in MEASURES],
-        F.lit(None).cast("timestamp").alias("created_at"), F.col("received_at").alias("inserted_at"),
-        F.col("received_at").alias("updated_at"), utc_date(F.col("received_at")).alias("arrival_date"))
     outcomes = http.outcomes.withColumn("source", F.lit("http")).unionByName(
         placed.drop("latitude", "longitude").withColumns({"source": F.lit("mqtt"), "alert_types": F.array().cast("array<string>")}),
         allowMissingColumns=True)
-    return IngestResult(outcomes, http.readings.unionByName(readings), http.sessions, http.alerts, http.incidents, http.devices)
+    return IngestResult(outcomes, http.readings.unionByName(broker_readings(placed, telemetry)), http.sessions, http.alerts, http.incidents, http.devices)
 
 
 def ingest_reject_summary(outcomes: DataFrame, messages: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def _packed(parsed: Column, nested_key: str, keys: tuple[str, ...]) -> Column:
     return F.when(is_obj, F.to_json(nested)).otherwise(F.to_json(flat, {"ignoreNullFields": "false"}))
 
 
-def load_records(requests: DataFrame, entity: str, tracking_salt: str = "reefline-tracking") -> DataFrame:
+def load_records(requests: DataFrame, entity: str, tracking_salt: str) -> DataFrame:
     """Validate one entity's creation requests: ``(seq, payload)`` -> accepted record JSON or reason."""
     columns, required, defaults = ENTITIES[entity]
     parsed = F.try_parse_json(F.col("payload"))
@@ -102,9 +102,9 @@ def load_records(requests: DataFrame, entity: str, tracking_salt: str = "reeflin
                            reason.alias("reason"), F.when(reason.isNull(), record).alias("record"))
 
 
-def load_all_records(requests: DataFrame) -> DataFrame:
+def load_all_records(requests: DataFrame, tracking_salt: str) -> DataFrame:
     """Validate requests of every entity type (column ``entity``) in one job."""
-    parts = [load_records(requests.where(F.col("entity") == name), name) for name in ENTITIES]
+    parts = [load_records(requests.where(F.col("entity") == name), name, tracking_salt) for name in ENTITIES]
     unknown = (requests.where(~F.col("entity").isin(*ENTITIES))
                .select("seq", "entity", F.lit(False).alias("accepted"), F.lit("unknown_entity").alias("reason"),
                        F.lit(None).cast("string").alias("record")))

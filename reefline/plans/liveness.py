@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from reefline.operators import liveness as L
 from reefline.plans.ingest import _auth, accepted_contacts
 from reefline.sources.tables import Tables
+from reefline.streaming.common import StateTable
+
+EVENTS = "id bigint, device_id bigint, alert_id bigint, detected_at timestamp, resolved_at timestamp"
 
 
 def stale_devices(spark: SparkSession, location: str, as_of=L.DEFAULT_AS_OF, seconds: object = 90) -> DataFrame:
@@ -65,6 +68,27 @@ def open_disconnect_events(spark: SparkSession, location: str, as_of=L.DEFAULT_A
         "device_id", "detected_at", "alert_type", "alert_status")
 
 
+def write_disconnect_events(spark: SparkSession, location: str, ledger: str, as_of=L.DEFAULT_AS_OF) -> None:
+    """Bring the outage ledger under ``ledger`` up to date: close the records of devices that are online again, and open one,
+    with an OTHER alert, for each silent device that has none open.
+
+    Each run writes ``events/as_of=<time>`` anew from the runs before it, so running it again adds nothing.
+    """
+    t = Tables(spark, location)
+    stamp = L.instant(as_of)
+    run = spark.range(1).select(F.date_format(stamp, "yyyyMMddHHmmss").alias("run")).first().run
+    past = StateTable(spark, f"{ledger}/events", EVENTS)
+    known = past.read(int(run))
+    silent = L.silent_devices(t.devices, t.monitoring_sessions, t.telemetry_data, as_of)
+    resolved = L.resolve_disconnect_events(known, t.devices, as_of)
+    given = t.alerts.select("id").unionByName(known.select(F.col("alert_id").alias("id")))
+    opened = L.open_disconnect_events(silent, as_of, resolved, given)
+    past.replace(resolved.unionByName(opened.select(*resolved.columns)), int(run))
+    opened.select(F.col("alert_id").alias("id"), F.lit(None).cast("long").alias("delivery_order_id"), "alert_type", "alert_status",
+                  F.col("detected_at").alias("created_at"), F.col("detected_at").alias("updated_at")).write.mode("overwrite").parquet(
+        f"{ledger}/alerts/run={run}")
+
+
 def resolve_disconnect_events(spark: SparkSession, location: str, as_of=L.DEFAULT_AS_OF) -> DataFrame:
     """Outage records written at ``as_of`` resolved for devices that are online."""
     t = Tables(spark, location)

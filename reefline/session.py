@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Of a repeated key in a JSON object the last value counts, as in other JSON readers.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Remove checkpoint files of batches that are no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -49,3 +52,17 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reefline-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
+
+
+def tracking_salt(spark: SparkSession) -> str:
+    """The secret from which tracking codes are made.
+
+    It is the setting ``spark.reefline.trackingSalt``. Where that is not set, a random secret is drawn once and kept in
+    the shared checkpoint folder, so later runs give the same codes.
+    """
+    salt = spark.conf.get("spark.reefline.trackingSalt", None)
+    if not salt:
+        folder = f"{checkpoint_root(spark)}/tracking-salt"
+        spark.createDataFrame([(secrets.token_hex(32),)], "salt string").coalesce(1).write.mode("ignore").parquet(folder)
+        salt = spark.read.schema("salt string").parquet(folder).first().salt
+    return salt

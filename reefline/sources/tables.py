@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefline.schemas import DOMAIN_TABLES, TABLE_SCHEMAS
+from reefline.session import RECOMMENDED_CONF
 
 
 def table_path(location: str, name: str) -> str:
@@ -27,6 +28,8 @@ class Tables:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
+        # Needed also in sessions that were not made by ``build_session``.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", RECOMMENDED_CONF["spark.sql.variant.allowDuplicateKeys"])
         self.location = location
         self._frames: dict[str, DataFrame] = {}
         self.memo: dict[str, DataFrame] = {}

@@ -27,7 +27,7 @@ def test_renewal_notice_matches_exact_subscription_id(spark):
     due = spark.createDataFrame([(1, 10, dt.date(2026, 4, 3), "a@example.test"), (12, 11, dt.date(2026, 3, 1), "b@example.test")],
                                 "subscription_id long, user_id long, renewal date, email string")
     earlier = spark.createDataFrame(
-        [(5, 5, "PUSH", "Subscription 12 renews on 2026-03-01. Update your payment method to avoid interruption.",
+        [(5, 5, "PUSH", "Subscription 12 renews on 2026-03-01. Please check that your card is still valid.",
           AS_OF, AS_OF, AS_OF, 11)],
         "id long, alert_id long, notification_channel string, message string, sent_at timestamp, "
         "created_at timestamp, updated_at timestamp, user_id long")

@@ -22,7 +22,7 @@ def test_plain_number(spark):
 
 def test_plain_number_keeps_every_digit(spark):
     values = {1.23456789012345e-05: "0.0000123456789012345", 1e-19: "0.0000000000000000001", 12345678.5: "12345678.5",
-              -2.5e-7: "-0.00000025"}
+              -2.5e-7: "-0.00000025", 1e39: "1" + "0" * 39, -1.5e-21: "-0." + "0" * 20 + "15"}
     df = spark.createDataFrame([(value,) for value in values], "x double")
     assert [row[0] for row in df.select(plain_number(F.col("x"))).collect()] == list(values.values())
 

@@ -51,7 +51,7 @@ def test_creation_requests(spark):
         (6, "vehicle_thing", "{}"),
         (7, "incident", "not json"),
     ]
-    out = {r.seq: r for r in load_all_records(spark.createDataFrame(rows, "seq long, entity string, payload string")).collect()}
+    out = {r.seq: r for r in load_all_records(spark.createDataFrame(rows, "seq long, entity string, payload string"), "made-up salt").collect()}
     trip = json.loads(out[1].record)
     assert out[1].accepted and trip["status"] == "PLANNED" and len(trip["tracking_code"]) == 12
     assert (out[2].accepted, out[2].reason) == (False, "missing_driverId")
