@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 FIRST_SEQ = 1 << 56  # time-based sequence numbers of messages lie above it, counted ids below
 
+# Jobs that raise alerts for a device, stop or subscription number them by its id. Each has its own place among four,
+# so that no two give out the same alert id.
+SWEEP_IDS, OUTAGE_IDS, DELAY_IDS, RENEWAL_IDS = ((4, place) for place in range(4))
+
 
 def table_max(table: DataFrame, col: str = "id") -> Column:
     """Highest value of ``col`` (0 for an empty table) as a scalar subquery."""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reefline.functions.ids import next_ids, table_max
+from reefline.functions.ids import RENEWAL_IDS, counted_max, next_ids, table_max
 from reefline.functions.text import non_empty, utc_date
 from reefline.operators.changes import distinct_changes, last_value
 
@@ -91,7 +91,7 @@ def renewal_notices(due: DataFrame, notifications: DataFrame, alerts: DataFrame,
                   .select(F.regexp_extract("message", r"^Subscription (\d+) renews", 1).alias("_sid"))
                   .where(F.col("_sid") != "").select(F.col("_sid").cast("long").alias("subscription_id")).distinct())
     todo = due.join(sent_today, "subscription_id", "left_anti")
-    alert_ids = next_ids(table_max(alerts), F.col("subscription_id"))
+    alert_ids = next_ids(counted_max(alerts), F.col("subscription_id"), *RENEWAL_IDS)
     new_alerts = todo.select(alert_ids.alias("id"), F.lit(None).cast("long").alias("delivery_order_id"),
                              F.lit("OTHER").alias("alert_type"), F.lit("OPEN").alias("alert_status"),
                              at.alias("created_at"), at.alias("updated_at"))

@@ -158,6 +158,31 @@ def incidents_by_month(incidents: DataFrame, alerts: DataFrame, months: int = 12
                     "temperature_incidents", "movement_incidents", "total_incidents"))
 
 
+def merchant_monthly_report(trips: DataFrame, stops: DataFrame, sessions: DataFrame, violations: DataFrame,
+                            alerts: DataFrame) -> DataFrame:
+    """Service figures per merchant and month of a trip's creation: trips, deliveries, breaches and alerts.
+
+    Stops, alerts and breaches are reduced to one row per trip before they meet the trips, so none counts twice.
+    """
+    raised = alerts.groupBy(F.col("delivery_order_id").alias("id")).agg(F.count(F.lit(1)).alias("_alerts"))
+    per_trip = stops.join(raised, "id", "left").groupBy(F.col("trip_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("stops"), F.count_if(F.col("status") == "DELIVERED").alias("delivered"),
+        F.count_if(F.col("status") == "FAILED").alias("failed"), F.sum("_alerts").alias("alerts"))
+    broken = violations.select(F.col("monitoring_session_id").alias("id")).distinct()
+    breached = sessions.join(broken, "id", "left_semi").select(F.regexp_replace("trip_id", r"^\s+|\s+$", "").alias("_trip")).distinct()
+    known = trips.select("id", "merchant_id", "status", F.trunc(utc_date(F.col("created_at")), "month").alias("month"),
+                         (F.col("started_at") > F.col("scheduled_at")).alias("_late"), F.col("id").cast("string").alias("_text"))
+    joined = known.join(per_trip, "id", "left").join(breached, F.col("_text") == F.col("_trip"), "left")
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).alias(name)
+
+    return joined.groupBy("merchant_id", "month").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if(F.col("status") == "COMPLETED").alias("completed"),
+        F.count_if(F.col("status") == "CANCELLED").alias("cancelled"), F.count_if("_late").alias("late_starts"),
+        total("stops"), total("delivered"), total("failed"), F.count("_trip").alias("breached_trips"), total("alerts"))
+
+
 def trip_cold_chain_report(trips: DataFrame, stops: DataFrame, sessions: DataFrame, telemetry: DataFrame,
                            violations: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per trip: stops, readings, breaches by type, first breach time and OPEN alerts.

@@ -12,13 +12,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reefline.functions.ids import base_for_messages, counted_max, next_ids, table_max
+from reefline.functions.ids import OUTAGE_IDS, SWEEP_IDS, base_for_messages, counted_max, next_ids, table_max
 from reefline.functions.text import iso_instant_millis
 
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 MICROS = 1_000_000
-# Alert ids per device: how many jobs give them out, and the place of the stale sweep and of the outage job.
-SWEEP_IDS, OUTAGE_IDS = (2, 0), (2, 1)
 
 
 def offline_seconds(value: object) -> float:

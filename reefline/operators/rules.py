@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reefline.functions.asof import latest_mark
-from reefline.functions.ids import base_for_messages, next_ids
+from reefline.functions.ids import DELAY_IDS, base_for_messages, counted_max, next_ids
 from reefline.functions.skew import salted_join
 from reefline.functions.jsonvals import integer_text_key, limits_of, location_of, parsed_object
-from reefline.functions.text import float_as_decimal_double, non_empty, plain_number
+from reefline.functions.text import float_as_decimal_double, iso_instant_millis, non_empty, plain_number
 from reefline.schemas import DEFAULT_LIMITS
 
 LIMIT_COLUMNS = tuple(DEFAULT_LIMITS)
@@ -209,6 +209,20 @@ def incident_rows(raised: DataFrame, at: Column) -> DataFrame:
                     at.alias("inserted_at"), at.alias("updated_at")))
 
 
+def late_stops(stops: DataFrame, trips: DataFrame, alerts: DataFrame, as_of: Column) -> DataFrame:
+    """An OPEN DELAY alert for each stop still PENDING after its planned arrival that has none open.
+
+    Stops of cancelled trips are not waited for.
+    """
+    cancelled = trips.where(F.col("status") == "CANCELLED").select(F.col("id").alias("trip_id"))
+    known = alerts.where((F.col("alert_type") == "DELAY") & (F.col("alert_status") == "OPEN")).select("delivery_order_id")
+    late = stops.where((F.col("status") == "PENDING") & (F.col("arrival_at") < as_of)).join(cancelled, "trip_id", "left_anti").select(
+        F.col("id").alias("delivery_order_id"), "trip_id", F.col("arrival_at").alias("due_at")).join(known, "delivery_order_id", "left_anti")
+    return late.select("*", next_ids(counted_max(alerts), F.col("delivery_order_id"), *DELAY_IDS).alias("alert_id"),
+                       F.lit("DELAY").alias("alert_type"), F.lit("OPEN").alias("alert_status"),
+                       F.concat(F.lit("Not delivered by "), iso_instant_millis(F.col("due_at")), F.lit(" as planned.")).alias("description"))
+
+
 def first_violation_per_delivery(violations: DataFrame) -> DataFrame:
     """Per (stop, type): first breaching reading, its time and measure, count and last reading."""
     first = F.struct("telemetry_id", "inserted_at", "measure")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefline.functions.text import utc_date
-from reefline.operators import condense, positions, purge, response, rules
+from reefline.operators import condense, dashboards, positions, purge, response, rules
 from reefline.operators.liveness import instant
 from reefline.sources.tables import Tables, table_path
 
@@ -19,6 +19,19 @@ def delivery_position_check(spark: SparkSession, location: str) -> DataFrame:
     return positions.position_check(rules.flatten_delivery_orders(t.delivery_orders), t.monitoring_sessions, t.telemetry_data)
 
 
+def trip_distance(spark: SparkSession, location: str) -> DataFrame:
+    """How far each trip's truck drove according to its sensors."""
+    t = Tables(spark, location)
+    return positions.trip_distance(t.trips, t.monitoring_sessions, t.telemetry_data)
+
+
+def merchant_monthly_report(spark: SparkSession, location: str) -> DataFrame:
+    """Trips, deliveries, cold-chain breaches and alerts per merchant and month."""
+    t = Tables(spark, location)
+    violations = rules.threshold_violations(t.telemetry_data, t.monitoring_sessions, rules.flatten_delivery_orders(t.delivery_orders))
+    return dashboards.merchant_monthly_report(t.trips, t.delivery_orders, t.monitoring_sessions, violations, t.alerts)
+
+
 def incident_response_times(spark: SparkSession, location: str) -> DataFrame:
     """How long incidents wait for acknowledgement and closure, per month and alert type."""
     t = Tables(spark, location)

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reefline.operators import ingest, liveness, rules
+from reefline.operators import ingest, liveness
 from reefline.operators.liveness import MICROS
+from reefline.plans.alerting import write_alerts
 from reefline.sources.messages import decode_device_messages
 from reefline.sources.tables import Tables
 from reefline.streaming.common import StateTable, drain, read_table_stream, run_folder
@@ -94,10 +95,4 @@ def write_disconnection_alerts(spark: SparkSession, location: str, watched: str,
     """
     t = Tables(spark, location)
     raised = liveness.silence_alerts(watched_silences(spark, watched, seconds, as_of), t.devices, t.alerts)
-    raised.write.mode("overwrite").parquet(f"{out}/raised")
-    raised = spark.read.parquet(f"{out}/raised")
-    described = raised.select("*", F.lit(None).cast("long").alias("delivery_order_id"), F.lit(True).alias("has_incident"),
-                              F.col("description").alias("incident_description"))
-    rules.alert_rows(described, F.col("offline_at")).write.mode("overwrite").parquet(f"{out}/alerts")
-    rules.incident_rows(described, F.col("offline_at")).write.mode("overwrite").parquet(f"{out}/incidents")
-    return raised
+    return write_alerts(raised, "offline_at", out)
