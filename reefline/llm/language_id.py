@@ -9,7 +9,9 @@ maximisation from a sample of labelled documents.
 
 from __future__ import annotations
 
+import functools
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,14 +29,20 @@ ROUNDS = 3
 SMOOTHING = 0.05
 ROW_LETTERS = 32
 UNKNOWN = "und"
-_OTHERS = re.compile(r"(?:[^\w\n]|[\d_])+")
 _LONG = re.compile(rf"([^\n]{{{ROW_LETTERS}}})(?=[^\n])")
 
 
+@functools.cache
+def _others() -> re.Pattern:
+    """Runs of characters that are no letters. Fractions, raised digits and the like count as word characters to ``re``."""
+    numerals = "".join(mark for mark in map(chr, range(sys.maxunicode + 1)) if mark.isalnum() and not mark.isalpha())
+    return re.compile(rf"(?:[^\w\n]|[_{numerals}])+")
+
+
 def _rows(words: list[bytes]) -> tuple[str, np.ndarray]:
     """Lower-case letters of the words, one or more rows each, and the word of each row."""
     text = "".join(f"{WORD_START}{word.decode('utf-8', 'replace')}\n" for word in words).lower()
-    text = _OTHERS.sub(WORD_START, text).replace(f"{WORD_START}\n", "\n")
+    text = _others().sub(WORD_START, text).replace(f"{WORD_START}\n", "\n")
     text = _LONG.sub("\\1\r", text)  # so many letters at most, or the probabilities would vanish
     owners = np.cumsum([mark == "\n" for mark in re.findall(r"[\n\r]", text)]) if text else np.zeros(0, int)
     return text.replace("\r", "\n"), np.concatenate([[0], owners[:-1]]).astype(int)
@@ -68,9 +76,22 @@ def _expected(words: list[bytes], numbers: np.ndarray, path: str, chance: np.nda
     return np.stack([np.bincount(found.piece, one, len(chance)) for one in used.T], axis=1)
 
 
+def _logs(words: list[bytes], path: str, chance: np.ndarray) -> np.ndarray:
+    """The log chance of each word by language, and its number of letters in the last column."""
+    values = np.zeros((len(words), chance.shape[1] + 1), "<f4")
+    for start in range(0, len(words), 8192):
+        text, owners = _rows(words[start:start + 8192])
+        found = load_matcher(path)(text)
+        total = _forward(found, chance)[np.arange(len(owners)), found.sizes]
+        letters = np.maximum(found.sizes - 1, 0)[:, None]
+        np.add.at(values, owners + start, np.hstack([np.where(letters > 0, np.log(np.maximum(total, 1e-300)), 0), letters]))
+    return values
+
+
 def learn_languages(docs: DataFrame, path: str, sample_docs: int = SAMPLE_DOCS,
-                    rounds: int = ROUNDS) -> tuple[list[str], np.ndarray]:
-    """The languages in ``docs`` (``text``, ``lang``) and the chance of each piece, by piece and language.
+                    rounds: int = ROUNDS) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The languages in ``docs`` (``text``, ``lang``), the chance of each piece by piece and language, and the mean log
+    chance of a letter by language.
 
     Learns from about ``sample_docs`` whole documents of each language, chosen by a hash of their text.
     """
@@ -80,7 +101,7 @@ def learn_languages(docs: DataFrame, path: str, sample_docs: int = SAMPLE_DOCS,
     pieces = len(read_pieces(path))
     chance = np.full((pieces + 1, len(names)), 1 / pieces)
     if not names:
-        return names, chance
+        return names, chance, np.zeros(0)
     share = F.create_map(*(F.lit(x) for name in names for x in (name, min(1.0, sample_docs / sizes[name]))))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
     sample = known.where(place < share[F.col("lang")])
@@ -95,8 +116,8 @@ def learn_languages(docs: DataFrame, path: str, sample_docs: int = SAMPLE_DOCS,
                 (pa.string(), pa.binary(), pa.int64()))], names=["lang", "word", "n"])
 
     by_word = sample.select("lang", "text").mapInArrow(count, "lang string, word binary, n bigint")
-    counted = staged(by_word.groupBy("word").pivot("lang", names).agg(F.sum("n")).select(
-        "word", F.array(*(F.coalesce(F.col(f"`{name}`"), F.lit(0)) for name in names)).alias("n")), "words")
+    counted = staged(by_word.groupBy("word").agg(F.array(*(
+        F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)) for name in names)).alias("n")), "words")
 
     for _ in range(rounds):
         def expect(batches: Iterator[pa.RecordBatch], now: np.ndarray = chance) -> Iterator[pa.RecordBatch]:
@@ -115,27 +136,32 @@ def learn_languages(docs: DataFrame, path: str, sample_docs: int = SAMPLE_DOCS,
         for row in found.collect():  # a row per piece of the vocabulary at most
             counts[row["piece"]] += row["n"]
         chance = counts / counts.sum(axis=0)
-    return names, chance
 
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, len(names)))
+        for batch in batches:
+            logs = _logs(batch.column("word").to_pylist(), path, chance).astype(float)
+            numbers = np.array(batch.column("n").to_pylist(), float).reshape(-1, len(names))
+            sums += [(numbers * logs[:, :-1]).sum(axis=0), numbers.T @ logs[:, -1]]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(names))), *map(pa.array, sums)], names=["place", "log", "letters"])
+
+    usual = np.zeros(len(names))
+    for row in counted.mapInArrow(weigh, "place bigint, log double, letters double").groupBy("place").agg(
+            (F.sum("log") / F.greatest(F.sum("letters"), F.lit(1.0))).alias("log")).collect():
+        usual[row["place"]] = row["log"]
+    return names, chance, usual
 
-def _scorer(names: list[str], chance: np.ndarray, path: str):
-    """A column function from texts to the language and its posterior chance."""
-    kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
+
+def _scorer(names: list[str], chance: np.ndarray, usual: np.ndarray, path: str):
+    """A column function from texts to the language, its posterior chance and the text's fit to it."""
+    kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("fit", pa.float64())])
 
     def score(words: list[bytes]) -> list[bytes]:
-        values = np.zeros((len(words), len(names) + 1), "<f4")
-        for start in range(0, len(words), 8192):
-            text, owners = _rows(words[start:start + 8192])
-            found = load_matcher(path)(text)
-            total = _forward(found, chance)[np.arange(len(owners)), found.sizes]
-            letters = found.sizes - 1
-            rows = np.column_stack([np.where(found.sizes[:, None] > 0, np.log(np.maximum(total, 1e-300)), 0), letters > 0])
-            np.add.at(values, owners + start, rows)
-        return [row.tobytes() for row in values]
+        return [row.tobytes() for row in _logs(words, path, chance)]
 
     memo: list[WordMemo] = []  # of the process that runs the task
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("struct<lang:string,score:double,fit:double>")
     def best(texts: pa.Array) -> pa.Array:
         if not memo:
             memo.append(WordMemo(score))
@@ -146,21 +172,25 @@ def _scorer(names: list[str], chance: np.ndarray, path: str):
             for words in split:
                 sums = np.frombuffer(b"".join(map(values, words)), "<f4").reshape(-1, len(names) + 1).sum(0, np.float64)
                 if sums[-1] and names:
-                    odds = np.exp(sums[:-1] - sums[:-1].max())
-                    found.append({"lang": names[int(odds.argmax())], "score": float(odds.max() / odds.sum())})
+                    best_, odds = int(sums[:-1].argmax()), np.exp(sums[:-1] - sums[:-1].max())
+                    found.append({"lang": names[best_], "score": float(1 / odds.sum()),
+                                  "fit": float(sums[best_] / sums[-1] - usual[best_])})
                 else:
-                    found.append({"lang": UNKNOWN, "score": 0.0})
+                    found.append({"lang": UNKNOWN, "score": 0.0, "fit": None})
         return pa.array(found, kind)
 
-    return best
+    # Else Spark might run it once for a filter and again for the columns kept.
+    return best.asNondeterministic()
 
 
 def language_of(text: Column, labelled: DataFrame, path: str, sample_docs: int = SAMPLE_DOCS) -> Column:
-    """The most likely language of ``text``: a struct of ``lang`` and ``score``, its chance among those learned.
+    """The most likely language of ``text``: a struct of ``lang``, ``score``, its chance among those learned, and ``fit``.
+
+    ``fit`` is the mean log chance of a letter less that in the documents learned from. It is near 0 for texts in the
+    language, and well below for other languages and random letters, which may have a high ``score`` for want of a better one.
 
     ``labelled`` holds the documents to learn from in its columns ``text`` and ``lang``; nulls are left out.
     ``path`` names a ``sentencepiece`` file on every machine. A text that is null or has no letter, and
-    any text where nothing could be learned, gets ``und`` with a score of 0.
+    any text where nothing could be learned, gets ``und`` with a score of 0 and no fit.
     """
-    names, chance = learn_languages(labelled.select("text", "lang"), path, sample_docs)
-    return _scorer(names, chance, path)(text)
+    return _scorer(*learn_languages(labelled.select("text", "lang"), path, sample_docs), path)(text)

@@ -42,10 +42,23 @@ def test_languages_of_held_out_texts(spark):
         assert (row.found.lang == "und") == (not any(map(str.isalpha, row.text or "")))
 
 
+def test_other_languages_and_random_letters_do_not_fit(spark):
+    rng = random.Random(4)
+    made = sentences(120)
+    noise = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60))
+    other = "każdego dnia rano wstaję bardzo wcześnie i idę do pracy przez stary park gdzie ptaki śpiewają " * 3
+    labels = {doc: {"en": "word", "de": "d`e"}[lang] for doc, _, lang in made}      # names that columns may have
+    docs = documents(spark, [row[:2] for row in made] + [(1, noise), (2, other), (3, "½ ² Ⅷ 34")], labels)
+    got = {row.doc_id: row.found for row in docs.select("doc_id", language_of(
+        F.col("text"), docs, tokenizer("piece_bpe_32k.model")).alias("found")).collect()}
+    assert all(got[doc].lang == lang and abs(got[doc].fit) < 1 for doc, lang in labels.items())
+    assert got[1].fit < -2 and got[2].fit < -2 and tuple(got[3]) == ("und", 0.0, None)
+
+
 def test_no_labels_give_no_language(spark):
     docs = documents(spark)
     got = docs.select(language_of(F.col("text"), docs, tokenizer("piece_bpe_32k.model")).alias("x")).distinct().collect()
-    assert [tuple(row.x) for row in got] == [("und", 0.0)]
+    assert [tuple(row.x) for row in got] == [("und", 0.0, None)]
 
 
 def test_scores_of_texts(spark):

@@ -7,9 +7,9 @@ from reefline.llm.staging import new_folder
 from tests.llm.samples import documents, odd_texts, random_words
 
 
-def write(spark, texts, items) -> str:
+def write(spark, texts, items, unlabelled=()) -> str:
     folder = new_folder(spark, "tables")
-    documents(spark, texts, {doc: "xx" for doc, _ in texts if doc}).write.parquet(f"{folder}/documents.parquet")
+    documents(spark, texts, {doc: "xx" for doc, _ in texts if doc and doc not in unlabelled}).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(items, "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return folder
 
@@ -31,5 +31,14 @@ def test_each_stage_drops_what_it_should(spark):
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == left[3]
 
 
+def test_language_stage_rejects_what_no_label_covers(spark):
+    clean = [(100 + n, random_words(1 + n % 3, 200)) for n in range(40)]
+    other = [(1, "Каждый день утром я иду на работу через старый парк " * 9), (2, "½ 12 %"), (3, None)]
+    folder = write(spark, clean + other, [], unlabelled=(1, 2, 3, 100))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert {(row.doc_id, row.lang) for row in kept.collect()} == {(doc, "xx") for doc, _ in clean}
+
+
 def test_no_documents(spark):
     assert corpus_pipeline.run(spark, write(spark, [], [])).count() == 0
