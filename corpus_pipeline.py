@@ -19,6 +19,8 @@ from reefline.llm.quality_rules import quality_verdicts
 from reefline.llm.staging import staged
 
 LEAST_LANGUAGE_SCORE = 0.5
+# Letters may be about seven times less likely than in the labelled documents of the language.
+LEAST_LANGUAGE_FIT = -2.0
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,9 +29,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is clear, among those that the documents' labels name."""
+    """Documents in one of the languages that the documents' labels name; those without a label get theirs.
+
+    Texts that are null, have no letters or consist of random ones go, and so do those in other languages.
+    """
     found = language_of(F.col("text"), docs, tokenizer_path("piece_bpe_32k.model"))
-    return docs.where(found["score"] >= LEAST_LANGUAGE_SCORE)
+    judged = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"), found.alias("found"))
+    kept = judged.where((F.col("found.score") >= LEAST_LANGUAGE_SCORE) & (F.col("found.fit") >= LEAST_LANGUAGE_FIT))
+    return kept.select(*(F.coalesce("doc.lang", "found.lang").alias(name) if name == "lang" else F.col(f"doc.`{name}`")
+                         for name in docs.columns))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
