@@ -9,9 +9,7 @@ maximisation from a sample of labelled documents.
 
 from __future__ import annotations
 
-import functools
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,20 +27,17 @@ ROUNDS = 3
 SMOOTHING = 0.05
 ROW_LETTERS = 32
 UNKNOWN = "und"
+_OTHERS = re.compile(r"(?:[^\w\n]|[\d_])+")
 _LONG = re.compile(rf"([^\n]{{{ROW_LETTERS}}})(?=[^\n])")
 
 
-@functools.cache
-def _others() -> re.Pattern:
-    """Runs of characters that are no letters. Fractions, raised digits and the like count as word characters to ``re``."""
-    numerals = "".join(mark for mark in map(chr, range(sys.maxunicode + 1)) if mark.isalnum() and not mark.isalpha())
-    return re.compile(rf"(?:[^\w\n]|[_{numerals}])+")
-
-
 def _rows(words: list[bytes]) -> tuple[str, np.ndarray]:
     """Lower-case letters of the words, one or more rows each, and the word of each row."""
     text = "".join(f"{WORD_START}{word.decode('utf-8', 'replace')}\n" for word in words).lower()
-    text = _others().sub(WORD_START, text).replace(f"{WORD_START}\n", "\n")
+    for mark in set(text):
+        if mark.isnumeric() and not mark.isalpha() and not mark.isdecimal():
+            text = text.replace(mark, "0")  # such as fractions and raised digits, which \w would take for letters
+    text = _OTHERS.sub(WORD_START, text).replace(f"{WORD_START}\n", "\n")
     text = _LONG.sub("\\1\r", text)  # so many letters at most, or the probabilities would vanish
     owners = np.cumsum([mark == "\n" for mark in re.findall(r"[\n\r]", text)]) if text else np.zeros(0, int)
     return text.replace("\r", "\n"), np.concatenate([[0], owners[:-1]]).astype(int)
