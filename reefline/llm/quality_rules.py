@@ -2,8 +2,8 @@
 
 Rules count words, symbols, capitals and repetitions of each text. One bad page says
 little about its host, and a small host's failure rate says little about its next page, so
-the rates are shrunk: the hosts' own rates give a beta prior, and a host's verdict is the
-mean of its posterior. Documents of failing hosts are held to the strict limit of each
+the rates are shrunk: the hosts' own rates give a beta prior, and a host fails if its
+posterior lies well above the mean of all. Documents of failing hosts are held to the strict limit of each
 rule, all others to the usual one; a clean document stays wherever it comes from.
 
 Everything is a column expression, a grouped sum or a join.
@@ -22,7 +22,8 @@ SPACES = "\t\n\x0b\x0c\r "
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
-FAILING_HOST = 0.5
+FAILING_ODDS = 3.0  # a failing host's odds of a bad page are more than so many times the mean's,
+SURE = 2.0  # even so many standard deviations below its estimate
 METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 
 
@@ -106,7 +107,9 @@ def host_verdicts(checked: DataFrame) -> DataFrame:
     alike = beyond_chance / max(total["n"] - total["squares"] / total["n"] - others, 1.0)
     strength = 1 / min(max(alike, 1e-6), 1.0) - 1
     shrunk = (F.col("k") + mean * strength) / (n + strength)
-    return hosts.select("host", shrunk.alias("failure_rate"), (shrunk > FAILING_HOST).alias("failing"))
+    lowest = shrunk - SURE * F.sqrt(shrunk * (1 - shrunk) / (n + strength + 1))
+    return hosts.select("host", shrunk.alias("failure_rate"),
+                        (lowest * (1 - mean) > FAILING_ODDS * mean * (1 - lowest)).alias("failing"))
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text",

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from reefline.llm.quality_rules import quality_verdicts
 from tests.llm.samples import documents, odd_texts, random_words
 
@@ -36,5 +38,18 @@ def test_clean_documents_of_a_clean_host_stay(spark):
     assert found[0][1] < 0.5 < found[1][1]
 
 
+def test_a_host_worse_than_the_others_is_held_to_strict_limits(spark):
+    clean, doubtful = random_words(1, 200), random_words(2, 186) + " #" * 14
+    texts = []
+    for host in range(12):
+        texts += [(1000 * host + n, "too short" if n < (50 if host == 7 else 12) else clean) for n in range(100)]
+        texts.append((1000 * host + 100, doubtful))
+    texts += [(20_000, "too short"), (20_001, doubtful)]      # a host of two pages proves little
+    docs = documents(spark, texts).withColumn("source", F.floor(F.col("doc_id") / 1000).cast("string"))
+    kept = {row.id: row.kept for row in quality_verdicts(docs).collect()}
+    assert [host for host in [*range(12), 20] if not kept[1000 * host + (1 if host == 20 else 100)]] == [7]
+    assert all(kept[1000 * host + 99] for host in range(12))
+
+
 def test_no_documents(spark):
     assert quality_verdicts(documents(spark, [])).count() == 0
