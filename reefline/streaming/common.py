@@ -15,12 +15,12 @@ from reefline.session import checkpoint_root
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream of a domain table's Parquet files: ``<folder>/<name>.parquet`` or any
-    ``<name>*.parquet`` file later dropped into the folder."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream of a domain table's Parquet files: ``<folder>/<name>.parquet`` and any
+    ``<name>*.parquet`` later dropped into the folder, each a file or a folder of part files."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -48,3 +48,16 @@ def test_telemetry_stream_restart_equals_batch(spark, small, split_source, tmp_p
 def test_broker_stream_equals_batch(spark, small, split_source):
     got = ingest_stream.broker_ingest_stream(spark, small, max_files=1, source_folder=split_source)
     assert_same(got, batch_ingest.broker_ingest(spark, small))
+
+
+@pytest.fixture(scope="module")
+def folder_source(spark, small, tmp_path_factory):
+    """The envelopes as a folder of part files, as Spark writes a table."""
+    target = str(tmp_path_factory.mktemp("parts"))
+    Tables(spark, small)["device_messages"].repartition(3, "seq").write.parquet(f"{target}/device_messages.parquet")
+    return target
+
+
+def test_broker_stream_reads_a_folder_of_part_files(spark, small, folder_source):
+    got = ingest_stream.broker_ingest_stream(spark, small, source_folder=folder_source)
+    assert_same(got, batch_ingest.broker_ingest(spark, small))
