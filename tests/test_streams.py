@@ -61,3 +61,8 @@ def folder_source(spark, small, tmp_path_factory):
 def test_broker_stream_reads_a_folder_of_part_files(spark, small, folder_source):
     got = ingest_stream.broker_ingest_stream(spark, small, source_folder=folder_source)
     assert_same(got, batch_ingest.broker_ingest(spark, small))
+
+
+def test_telemetry_stream_reads_a_folder_of_part_files(spark, small, folder_source):
+    got = ingest_stream.telemetry_ingest_stream(spark, small, source_folder=folder_source)
+    assert_same(got, batch_ingest.telemetry_ingest(spark, small))
