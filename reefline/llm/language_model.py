@@ -17,9 +17,11 @@ there can only be so many, are looked up in the task; all others are joined by S
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +47,25 @@ FREQUENT = 2.5e-7  # a word of at least this share is frequent: four million wor
 LEAST_COUNT = 2
 SMOOTHING = 0.1
 _UNIT = np.dtype([("kind", "<i2"), ("within", "<f4")])
+# No word, or a space beyond those that part words: these can change how a line after them is cut.
+_SPACED = re.compile(rb"\A\Z|[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|"
+                     rb"\xe2\x81\x9f|\xe3\x80\x80")
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words, repeat(0))), ">i8").astype(np.int64)
 
 
+def _spell(path: str, words: list[bytes]) -> list[np.ndarray]:
+    """The subwords of each word after a space. Plain words are encoded together, a line each."""
+    encode, plain = load_encoder(path, SUBWORDS), [not _SPACED.search(word) for word in words]
+    ids = encode([b"".join(b" " + word + b"\n" for word in compress(words, plain))])[0]
+    ends = np.flatnonzero(ids == encode([b"\n"])[0][0]).tolist()
+    lines = iter([ids[start:end] for start, end in zip([0, *(end + 1 for end in ends)], ends)])
+    rest = iter(encode([b" " + word for word, together in zip(words, plain) if not together]))
+    return [next(lines if together else rest) for together in plain]
+
+
 def _split(part: pa.RecordBatch) -> list[list[bytes]]:
     """The words of each text and an empty one for its end."""
     return [[*text.translate(ASCII_LOWER).split(), b""] for text in utf8_texts(part.column("text"))]
@@ -58,17 +73,17 @@ def _split(part: pa.RecordBatch) -> list[list[bytes]]:
 
 def _count(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     """Words in parts of the corpus: hash, first subword and number; and subwords, with a null hash."""
-    encode, subwords = load_encoder(path, SUBWORDS), np.zeros(SUBWORDS, np.int64)
-    memo = WordMemo(lambda words: [ids.astype("<u2").tobytes() for ids in encode([b" " + word for word in words])])
+    subwords, memo = np.zeros(SUBWORDS, np.int64), WordMemo(lambda words: [ids.tobytes() for ids in _spell(path, words)])
     for batch in batches:
-        for part in in_slices(batch, "text", rows=2048):
-            words = [word for words in _split(part) for word in words]
-            distinct, at, numbers = np.unique(_hashes(words), return_index=True, return_counts=True)
-            some = [words[n] for n in at.tolist()]
-            spelled = [np.frombuffer(ids, "<u2") for ids in map(memo.learn([some]).__getitem__, some)]
-            subwords += np.bincount(np.concatenate(spelled), np.repeat(numbers, [len(x) for x in spelled]),
-                                    SUBWORDS).astype(np.int64)
-            yield _counts(pa.array(distinct), np.array([ids[0] for ids in spelled]), numbers)
+        for part in in_slices(batch, "text", rows=1 << 14, size=32 << 20):
+            counted = Counter({b"": part.num_rows})
+            for text in utf8_texts(part.column("text")):
+                counted.update(text.translate(ASCII_LOWER).split())
+            words, numbers = list(counted), np.array(list(counted.values()))
+            spelled = list(map(memo.learn([words]).__getitem__, words))
+            sizes, ids = np.array([len(x) // 4 for x in spelled]), np.frombuffer(b"".join(spelled), "<u4")
+            subwords += np.bincount(ids, np.repeat(numbers, sizes), SUBWORDS).astype(np.int64)
+            yield _counts(pa.array(_hashes(words)), ids[sizes.cumsum() - sizes], numbers)
     yield _counts(pa.nulls(SUBWORDS, pa.int64()), np.arange(SUBWORDS), subwords)
 
 
@@ -121,13 +136,12 @@ class Units:
 
     def reader(self):
         """A function from texts, as lists of words, to their units after a first end of text."""
-        encode = load_encoder(self.path, SUBWORDS)
-
         def units(words: list[bytes]) -> list[bytes]:
             at, there = self.find(_hashes(words))
-            spelled = iter(encode([b" " + word for word, known in zip(words, there) if not known]))
-            return [self.word_units[n].tobytes() if known else self.subword_units[next(spelled)].tobytes()
-                    for n, known in zip(at.tolist(), there.tolist())]
+            spelled = iter(_spell(self.path, list(compress(words, ~there))))
+            found, size = self.word_units[at[there]].tobytes(), _UNIT.itemsize
+            whole = iter([found[n:n + size] for n in range(0, len(found), size)])
+            return [next(whole) if known else self.subword_units[next(spelled)].tobytes() for known in there.tolist()]
 
         memo, end = WordMemo(units), np.zeros(1, _UNIT).tobytes()
 
@@ -197,9 +211,13 @@ def _score(batches: Iterator[pa.RecordBatch], units: Units, model: dict) -> Iter
         for part in in_slices(batch, "text", size=1 << 20):
             split = _split(part)
             sizes = np.array([len(words) for words in split])
-            starts, words = sizes.cumsum() - sizes, _hashes([word for words in split for word in words])
+            starts, distinct = sizes.cumsum() - sizes, list(set().union(*split))
+            place = dict(zip(distinct, range(len(distinct)))).__getitem__
+            places = np.fromiter(map(place, chain.from_iterable(split)), np.int64, sizes.sum())
+            words = _hashes(distinct)
             at, there = units.find(words)
-            base = np.add.reduceat(np.where(there, logs[at], 0.0), starts)
+            base = np.add.reduceat(np.where(there, logs[at], 0.0)[places], starts)
+            words, there = words[places], there[places]
             number = np.add.reduceat(there.astype(np.int64), starts)
             ends = np.concatenate([[0], (sizes - number).cumsum()]).astype(np.int32)
             texts = read(split)

@@ -119,6 +119,30 @@ def test_a_task_trains_on_bounded_portions(monkeypatch):
     assert sum(map(len, portions)) == 2000 and len(portions) > 2
 
 
+def test_words_spelled_together_equal_those_spelled_alone():
+    path, rng = tokenizer("byte_bpe_50k.json"), random.Random(5)
+    letters = ["a", "b", "é", "1", "!", "'s", "日", "\xa0", "\x85", "\x1c", "\u2003", "\u3000", "\u200b", "\0"]
+    words = [b""] + ["".join(rng.choices(letters, k=rng.randint(1, 6))).encode() for _ in range(3000)]
+    alone = language_model.load_encoder(path, language_model.SUBWORDS)([b" " + word for word in words])
+    assert [ids.tolist() for ids in language_model._spell(path, words)] == [ids.tolist() for ids in alone]
+    assert language_model._spell(path, []) == []
+
+
+def test_words_are_counted_before_they_are_shuffled():
+    batch = pa.RecordBatch.from_arrays([pa.array(["The cat the", None] * 3000)], names=["text"])
+    found = pa.Table.from_batches(language_model._count(iter([batch]), tokenizer("byte_bpe_50k.json"))).to_pylist()
+    assert sorted(row["n"] for row in found if row["word"] is not None) == [3000, 6000, 6000]
+
+
+@pytest.mark.parametrize("classes", [1, 2, 5, 241])
+def test_chances_of_all_classes_add_up_to_one(classes):
+    model = attention.new_model(np.full(classes, 1 / classes))
+    model["out"] += np.random.default_rng(1).standard_normal(model["out"].shape).astype(np.float32)
+    scores = [attention.log_chances(model, *attention.to_blocks([np.array([0, 0, last])], classes))[1, 1]
+              for last in range(classes)]
+    assert np.exp(scores).sum() == pytest.approx(1, abs=1e-4)
+
+
 @pytest.mark.parametrize("blocks", [1, 2, 128, 129, 130, 1000])
 def test_attention_trains_on_every_block(blocks):
     starts = attention.runs(blocks)
