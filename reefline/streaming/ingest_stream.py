@@ -53,7 +53,9 @@ def ingest_batch(state: IngestState, batch: DataFrame, batch_id: int) -> None:
     creds = ingest.with_credentials(decoded, state.t.devices).persist()
     try:
         shard = F.pmod(F.xxhash64("imei"), F.lit(SHARDS))
-        batch_output(creds.withColumn("shard", shard), state.messages, batch_id, "shard")
+        # Else each task would write a file of its own to every shard; Spark splits the shards of busy devices again.
+        sharded = creds.withColumn("shard", shard).hint("rebalance", F.col("shard"))
+        batch_output(sharded, state.messages, batch_id, "shard")
         old, new = state.openers.read(batch_id), _sessionless(creds, state.t.monitoring_sessions)
         found = new.groupBy("imei").agg(F.max("seq").alias("last_seq")).join(ingest.first_openers(new), "imei", "left")
         both = old.unionByName(found, allowMissingColumns=True)

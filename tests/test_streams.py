@@ -66,3 +66,10 @@ def test_broker_stream_reads_a_folder_of_part_files(spark, small, folder_source)
 def test_telemetry_stream_reads_a_folder_of_part_files(spark, small, folder_source):
     got = ingest_stream.telemetry_ingest_stream(spark, small, source_folder=folder_source)
     assert_same(got, batch_ingest.telemetry_ingest(spark, small))
+
+
+def test_stored_messages_of_a_shard_share_a_file(spark, small, folder_source, tmp_path):
+    out = tmp_path / "out"
+    drain(ingest_stream.start_telemetry_ingest_stream(spark, folder_source, small, str(out), str(tmp_path / "ck")))
+    shards = list((out / "messages").glob("batch_id=0/shard=*"))
+    assert len(shards) > 1 and all(len(list(shard.glob("*.parquet"))) == 1 for shard in shards)
