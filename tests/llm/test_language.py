@@ -6,6 +6,7 @@ import json
 import math
 import random
 import re
+import tracemalloc
 import uuid
 from collections import Counter
 from types import SimpleNamespace
@@ -150,6 +151,16 @@ def test_attention_trains_on_every_block(blocks):
     assert seen >= set(range(1, blocks)) and starts.min() == 0
 
 
+def test_a_training_step_does_not_weigh_every_class_at_every_position():
+    text = np.random.default_rng(1).integers(0, 241, attention.BATCH_BLOCKS * attention.BLOCK + 1)
+    inputs, nexts = attention.to_blocks([text], 241)
+    tracemalloc.start()
+    attention.gradients(attention.new_model(np.full(241, 1 / 241)), inputs, nexts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3.5 * 4 * len(text) * 241
+
+
 def test_attention_learns_an_order_and_sees_no_future():
     text = np.tile([0, 1, 2, 3], 200)
     inputs, nexts = attention.to_blocks([text], 4)
